@@ -129,7 +129,7 @@ DISTINCT_COUNTS_SQL = f"WITH {RAW_SQL}\n" + "\nUNION ALL\n".join(
 
 def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimates of distinct non-null values per column."""
-    return profile.distinct_counts(raw_accidents(spark, tables_dir), approximate=True, rsd=0.01)
+    return profile.distinct_counts(raw_accidents(spark, tables_dir), approximate=True)
 
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,24 +63,52 @@ def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def distinct_counts(df: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def _exact_text(df: DataFrame, c: str) -> Column:
+    """A text form of a value that is equal exactly when the values are equal
+    in the column's own type (adding 0.0 folds -0.0 into 0.0, as Spark's
+    grouping does; distinct doubles print differently)."""
+    x = F.col(f"`{c}`")
+    if df.schema[c].dataType.typeName() in ("double", "float"):
+        x = x + F.lit(0.0)
+    return x.cast("string")
+
+
+def distinct_counts(df: DataFrame, approximate: bool = False, lg_k: int = 14) -> DataFrame:
     """Distinct non-null values per column, compared in the column's own type.
 
-    ``approximate`` uses HyperLogLog++ (``approx_count_distinct``) with
-    relative standard deviation ``rsd``: one small sketch per column instead
-    of a shuffle of every distinct value.
+    The exact count unpivots rows to ``(column, value)`` pairs and runs one
+    distinct aggregate over them, which Spark combines map-side.
+    ``approximate`` keeps one HyperLogLog sketch per column instead
+    (``hll_sketch_agg`` with ``2^lg_k`` buckets, about 0.8 percent relative
+    error at the default), so nothing but the sketches is shuffled.
     """
     cols = df.columns
     if approximate:
-        aggs = [F.approx_count_distinct(F.col(f"`{c}`"), rsd).cast("double").alias(f"c{i}") for i, c in enumerate(cols)]
-        out_type = "double"
-    else:
-        aggs = [F.count_distinct(F.col(f"`{c}`")).alias(f"c{i}") for i, c in enumerate(cols)]
-        out_type = "long"
-    agg = df.agg(*aggs)
-    return _unpivot_row(
-        agg,
-        [F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").cast(out_type).alias("distinct")) for i, c in enumerate(cols)],
+        agg = df.agg(
+            *[
+                F.hll_sketch_estimate(F.hll_sketch_agg(_exact_text(df, c), lg_k)).cast("double").alias(f"c{i}")
+                for i, c in enumerate(cols)
+            ]
+        )
+        return _unpivot_row(
+            agg,
+            [
+                F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(f"c{i}"), F.lit(0.0)).alias("distinct"))
+                for i, c in enumerate(cols)
+            ],
+        )
+    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), _exact_text(df, c).alias("v")) for i, c in enumerate(cols)]))
+    counts = (
+        df.select(pairs.alias("p"))
+        .select("p.i", "p.v")
+        .where(F.col("v").isNotNull())
+        .distinct()
+        .groupBy("i")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)], "i int, column_name string")
+    return F.broadcast(names).join(counts, "i", "left").select(
+        "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("distinct")
     )
 
 
