@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spruce.functions.dates import week_number
-from spruce.operators.small import bounded_collect, checked_broadcast
+from spruce.operators.small import bounded_collect, checked_broadcast, local_table
 
 LOOKUP_SCHEMA = T.StructType(
     [
@@ -65,7 +65,7 @@ def fit_vocabularies(df: DataFrame, columns: Sequence[str]) -> dict[str, list]:
 
 
 def lookup_frame(spark: SparkSession, rows: Iterable[tuple[str, str, int]]) -> DataFrame:
-    return spark.createDataFrame([(c, str(v), int(e)) for c, v, e in rows], schema=LOOKUP_SCHEMA)
+    return local_table(spark, [(c, str(v), int(e)) for c, v, e in rows], schema=LOOKUP_SCHEMA)
 
 
 def _text(v) -> str:

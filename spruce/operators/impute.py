@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spruce.operators.binning import bin_by_edges, quantile_edges
-from spruce.operators.small import COLLECT_MAX_ROWS, bounded_collect, checked_broadcast
+from spruce.operators.small import COLLECT_MAX_ROWS, LITERAL_MAX_ROWS, bounded_collect, checked_broadcast
 
 
 def impute_constant(df: DataFrame, col: str, value) -> DataFrame:
@@ -38,7 +38,21 @@ def impute_group_mode(df: DataFrame, value: str, groups: Sequence[str], sentinel
     non-null value, leaves the row null; non-null values never change."""
     if sentinels:
         df = df.withColumn(value, F.when(~F.col(value).isin(list(sentinels)), F.col(value)))
-    modes = checked_broadcast(group_modes(df, value, groups))
+    modes = group_modes(df, value, groups)
+    rows = bounded_collect(modes, LITERAL_MAX_ROWS)
+    if rows is not None:
+        # Few groups: the fitted modes become a literal map, so filling is a
+        # projection with no join at all.
+        types = {g: df.schema[g].dataType for g in groups}
+        key = F.struct(*[F.col(g).alias(g) for g in groups])
+        entries = [
+            x
+            for r in rows
+            for x in (F.struct(*[F.lit(r[g]).cast(types[g]).alias(g) for g in groups]), F.lit(r["__mode"]))
+        ]
+        mode = F.try_element_at(F.create_map(*entries), key) if entries else F.lit(None).cast(df.schema[value].dataType)
+        return df.withColumn(value, F.coalesce(F.col(value), mode))
+    modes = checked_broadcast(modes)
     joined = df.join(modes, list(groups), "left")
     return joined.select(*[F.coalesce(F.col(value), F.col("__mode")).alias(value) if c == value else F.col(c) for c in df.columns])
 
@@ -83,9 +97,16 @@ def impute_hot_deck(
         for _, n in rows:
             acc += n
             bounds.append(acc)
-        # index of the first range whose upper bound exceeds the draw
-        idx = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= draw))
-        picked = F.element_at(F.array(*[F.lit(v) for v, _ in rows]), idx + 1)
+        if len(rows) <= 64:
+            # A CASE chain over the range bounds keeps the projection in
+            # whole-stage code generation.
+            picked = F.when(draw < F.lit(bounds[0]), F.lit(rows[0][0]))
+            for (v, _), b in zip(rows[1:], bounds[1:]):
+                picked = picked.when(draw < F.lit(b), F.lit(v))
+        else:
+            # index of the first range whose upper bound exceeds the draw
+            idx = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= draw))
+            picked = F.element_at(F.array(*[F.lit(v) for v, _ in rows]), idx + 1)
         return df.withColumn(value, F.coalesce(F.col(value), picked))
     return _hot_deck_by_join(df, value, counts, hash_columns, seed)
 

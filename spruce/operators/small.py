@@ -27,6 +27,33 @@ def bounded_collect(df: DataFrame, max_rows: int = COLLECT_MAX_ROWS) -> list | N
     return rows if len(rows) <= max_rows else None
 
 
+# Up to this many rows a local table is written as literals in the plan.
+LITERAL_MAX_ROWS = 2_000
+
+
+def local_table(spark, rows: list, schema) -> DataFrame:
+    """A small table built on the JVM side from rows held by the driver.
+
+    Few rows become an inline literal relation (no Python worker is needed
+    to read it); more rows go through Arrow. ``schema`` is a ``StructType``
+    or a DDL string.
+    """
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
+    if len(rows) <= LITERAL_MAX_ROWS:
+        fields = schema.fields
+        if not rows:
+            return spark.createDataFrame([], schema)
+        structs = [
+            F.struct(*[F.lit(r[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(fields)]) for r in rows
+        ]
+        return spark.range(1).select(F.inline(F.array(*structs)))
+    import pandas as pd
+
+    pdf = pd.DataFrame([tuple(r) for r in rows], columns=[f.name for f in schema.fields])
+    return spark.createDataFrame(pdf, schema=schema)
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` as a small local table (broadcast in joins) when it has at most
     ``max_rows`` rows; otherwise ``df`` itself, which then joins by shuffle.
@@ -38,5 +65,4 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     rows = bounded_collect(df, max_rows)
     if rows is None:
         return df
-    spark = df.sparkSession
-    return F.broadcast(spark.createDataFrame(rows, schema=df.schema))
+    return F.broadcast(local_table(df.sparkSession, rows, df.schema))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spruce.functions.stats import chi2_p_value
 from spruce.operators.quantiles import exact_quantiles
+from spruce.operators.small import local_table
 
 
 def missingness_chi_square(df: DataFrame, flags: Sequence[tuple[str, Column]], columns: Sequence[str], alpha: float = 0.0001) -> DataFrame:
@@ -99,7 +100,7 @@ def skewness(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             g1 = m3 / m2**1.5
             val = g1 * math.sqrt(n * (n - 1)) / (n - 2)
         out.append((c, int(n or 0), val))
-    return df.sparkSession.createDataFrame(out, "column_name string, n bigint, skewness double")
+    return local_table(df.sparkSession, out, "column_name string, n bigint, skewness double")
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -159,7 +160,8 @@ def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         q1, med, q3 = qs[c]
         iqr = None if q1 is None else q3 - q1
         out.append((c, q1, med, q3, iqr, row[f"lo{i}"], row[f"hi{i}"], int(outl[f"o{i}"] or 0)))
-    return df.sparkSession.createDataFrame(
+    return local_table(
+        df.sparkSession,
         out,
         "column_name string, q1 double, median double, q3 double, iqr double, lower_whisker double, upper_whisker double, outliers bigint",
     )
@@ -175,7 +177,7 @@ def histogram(df: DataFrame, col: str, max_bins: int = 50) -> DataFrame:
     spark = df.sparkSession
     schema = "bin int, bin_start double, bin_end double, count bigint, density double"
     if not n:
-        return spark.createDataFrame([], schema)
+        return local_table(spark, [], schema)
     q1, _, q3 = exact_quantiles(df, [col], [0.25, 0.5, 0.75])[col]
     iqr = q3 - q1
     if iqr > 0:
