@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spruce.functions.dates import week_number
-from spruce.operators.small import bounded_collect, checked_broadcast, local_table
+from spruce.operators.small import LITERAL_MAP_MAX, bounded_collect, checked_broadcast, local_table
 
 LOOKUP_SCHEMA = T.StructType(
     [
@@ -120,7 +120,25 @@ def label_encode_fitted(df: DataFrame, col: str, levels: Sequence | None = None)
         levels = fit_vocabularies(df, [col])[col]
     spark = df.sparkSession
     lookup = lookup_frame(spark, [(col, _text(v), i) for i, v in enumerate(levels)])
-    return apply_codes(df, col, lookup), lookup
+    return apply_levels(df, col, levels), lookup
+
+
+def apply_levels(df: DataFrame, col: str, levels: Sequence) -> DataFrame:
+    """Replace ``col`` by the position of its value in the sorted ``levels``
+    (a value outside them becomes null). Few levels: a literal map lookup;
+    more: a broadcast hash join against the vocabulary, whose size was
+    bounded when it was collected."""
+    if len(levels) <= LITERAL_MAP_MAX:
+        m = F.create_map(*[x for i, v in enumerate(levels) for x in (F.lit(v), F.lit(i))])
+        code = F.try_element_at(m, F.col(_q(col))) if levels else F.lit(None)
+        return df.select(*[code.cast("int").alias(col) if c == col else F.col(_q(c)) for c in df.columns])
+    vocab = local_table(
+        df.sparkSession,
+        [(v, i) for i, v in enumerate(levels)],
+        T.StructType([T.StructField("__val", df.schema[col].dataType), T.StructField("__code", T.IntegerType())]),
+    )
+    joined = df.join(F.broadcast(vocab), F.col(_q(col)) == F.col("__val"), "left")
+    return joined.select(*[F.col("__code").alias(col) if c == col else F.col(_q(c)) for c in df.columns])
 
 
 def apply_codes(df: DataFrame, col: str, lookup: DataFrame) -> DataFrame:

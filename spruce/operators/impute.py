@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spruce.operators.binning import bin_by_edges, quantile_edges
-from spruce.operators.small import COLLECT_MAX_ROWS, LITERAL_MAX_ROWS, bounded_collect, checked_broadcast
+from spruce.operators.small import COLLECT_MAX_ROWS, LITERAL_MAP_MAX, bounded_collect, checked_broadcast
 
 
 def impute_constant(df: DataFrame, col: str, value) -> DataFrame:
@@ -39,19 +39,24 @@ def impute_group_mode(df: DataFrame, value: str, groups: Sequence[str], sentinel
     if sentinels:
         df = df.withColumn(value, F.when(~F.col(value).isin(list(sentinels)), F.col(value)))
     modes = group_modes(df, value, groups)
-    rows = bounded_collect(modes, LITERAL_MAX_ROWS)
+    rows = bounded_collect(modes, LITERAL_MAP_MAX)
     if rows is not None:
         # Few groups: the fitted modes become a literal map, so filling is a
         # projection with no join at all.
-        types = {g: df.schema[g].dataType for g in groups}
-        key = F.struct(*[F.col(g).alias(g) for g in groups])
-        entries = [
-            x
-            for r in rows
-            for x in (F.struct(*[F.lit(r[g]).cast(types[g]).alias(g) for g in groups]), F.lit(r["__mode"]))
-        ]
-        mode = F.try_element_at(F.create_map(*entries), key) if entries else F.lit(None).cast(df.schema[value].dataType)
-        return df.withColumn(value, F.coalesce(F.col(value), mode))
+        if not rows:
+            return df
+        if len(groups) == 1:
+            key = F.col(groups[0])
+            entries = [x for r in rows for x in (F.lit(r[groups[0]]), F.lit(r["__mode"]))]
+        else:
+            types = {g: df.schema[g].dataType for g in groups}
+            key = F.struct(*[F.col(g).alias(g) for g in groups])
+            entries = [
+                x
+                for r in rows
+                for x in (F.struct(*[F.lit(r[g]).cast(types[g]).alias(g) for g in groups]), F.lit(r["__mode"]))
+            ]
+        return df.withColumn(value, F.coalesce(F.col(value), F.try_element_at(F.create_map(*entries), key)))
     modes = checked_broadcast(modes)
     joined = df.join(modes, list(groups), "left")
     return joined.select(*[F.coalesce(F.col(value), F.col("__mode")).alias(value) if c == value else F.col(c) for c in df.columns])

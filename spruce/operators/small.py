@@ -28,7 +28,9 @@ def bounded_collect(df: DataFrame, max_rows: int = COLLECT_MAX_ROWS) -> list | N
 
 
 # Up to this many rows a local table is written as literals in the plan.
-LITERAL_MAX_ROWS = 2_000
+LITERAL_MAX_ROWS = 32
+# Up to this many entries a fitted mapping is applied as a literal map.
+LITERAL_MAP_MAX = 64
 
 
 def local_table(spark, rows: list, schema) -> DataFrame:

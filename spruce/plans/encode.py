@@ -26,7 +26,7 @@ from spruce.functions.dates import day_of, month_of, time_parts, week_number
 from spruce.functions.flags import flag_both, flag_in
 from spruce.functions.text import number_text_to_int
 from spruce.operators.encode import (
-    apply_codes,
+    apply_levels,
     fit_vocabularies,
     lookup_frame,
     one_hot_columns,
@@ -124,7 +124,7 @@ def encode_features(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     coded = clean
     for c in FITTED_CODES:
-        coded = apply_codes(coded, c, lookup)
+        coded = apply_levels(coded, c, vocab[c])
 
     given = {src: (out, mapping) for src, out, mapping in GIVEN_MAPPINGS}
     hour, minute = time_parts("time")
