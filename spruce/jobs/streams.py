@@ -30,9 +30,9 @@ FROM accidents"""
 def streaming_monthly_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Accidents per month, kept current while the feed streams in."""
     base = work_dir or scratch_path(spark, "stream_monthly")
-    query = monthly.start_monthly_counts(spark, table_path(tables_dir, "accidents"), f"{base}/log", f"{base}/checkpoint")
+    query = monthly.start_monthly_counts(spark, table_path(tables_dir, "accidents"), base)
     query.awaitTermination()
-    return monthly.current_counts(spark, f"{base}/log")
+    return monthly.current_counts(spark, base)
 
 
 STREAMING_MONTHLY_COUNTS_SQL = """WITH latest AS (
