@@ -14,7 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spruce.operators.binning import bin_by_edges, quantile_edges
-from spruce.operators.small import COLLECT_MAX_ROWS, LITERAL_MAP_MAX, bounded_collect, checked_broadcast
+from spruce.operators.small import (
+    COLLECT_MAX_ROWS,
+    LITERAL_MAP_MAX,
+    bounded_collect,
+    local_table,
+)
 
 
 def impute_constant(df: DataFrame, col: str, value) -> DataFrame:
@@ -39,8 +44,8 @@ def impute_group_mode(df: DataFrame, value: str, groups: Sequence[str], sentinel
     if sentinels:
         df = df.withColumn(value, F.when(~F.col(value).isin(list(sentinels)), F.col(value)))
     modes = group_modes(df, value, groups)
-    rows = bounded_collect(modes, LITERAL_MAP_MAX)
-    if rows is not None:
+    rows = bounded_collect(modes, COLLECT_MAX_ROWS)
+    if rows is not None and len(rows) <= LITERAL_MAP_MAX:
         # Few groups: the fitted modes become a literal map, so filling is a
         # projection with no join at all.
         if not rows:
@@ -57,7 +62,9 @@ def impute_group_mode(df: DataFrame, value: str, groups: Sequence[str], sentinel
                 for x in (F.struct(*[F.lit(r[g]).cast(types[g]).alias(g) for g in groups]), F.lit(r["__mode"]))
             ]
         return df.withColumn(value, F.coalesce(F.col(value), F.try_element_at(F.create_map(*entries), key)))
-    modes = checked_broadcast(modes)
+    # More groups: a broadcast of the collected modes when they were small
+    # enough to collect, else a shuffle join against the distributed fit.
+    modes = F.broadcast(local_table(df.sparkSession, rows, modes.schema)) if rows is not None else modes
     joined = df.join(modes, list(groups), "left")
     return joined.select(*[F.coalesce(F.col(value), F.col("__mode")).alias(value) if c == value else F.col(c) for c in df.columns])
 

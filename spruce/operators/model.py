@@ -20,6 +20,15 @@ from pyspark.sql import functions as F
 from spruce.operators.small import bounded_collect
 
 
+def fit_weighted_rows(X: np.ndarray, y: np.ndarray, w: np.ndarray, C: float = 1.0) -> tuple[float, list[float]]:
+    """Exact fit on a small reduced table: ``X`` features, ``y`` 0/1 labels,
+    ``w`` row weights. Returns ``(intercept, coefficients)``."""
+    if len(y) == 0:
+        return 0.0, [0.0] * X.shape[1]
+    beta = _newton(X, y, w, C)
+    return float(beta[0]), [float(b) for b in beta[1:]]
+
+
 def _newton(X: np.ndarray, y: np.ndarray, w: np.ndarray, C: float) -> np.ndarray:
     """Minimise 0.5/C |beta[1:]|^2 + sum w * logloss; beta[0] is the intercept."""
     Xb = np.hstack([np.ones((X.shape[0], 1)), X])

@@ -33,6 +33,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +44,9 @@ from spruce.operators.impute import (
     impute_group_mode,
     impute_hot_deck,
 )
-from spruce.operators.model import fit_logistic, linear_score
+from spruce.operators.model import fit_logistic, fit_weighted_rows, linear_score
 from spruce.operators.outliers import adaptive_z_filter
+from spruce.operators.small import bounded_collect
 from spruce.session import materialize
 from spruce.sources.accidents import ARRIVAL, KEY
 
@@ -109,12 +111,29 @@ def _trunk_features(levels: list[str]) -> list[Column]:
 def fit_trunk_model(df: DataFrame) -> TrunkModel:
     """Fit the trunk-road model on rows whose flag is known and whose
     features are complete. Road-type indicators cover every level seen in
-    training except the smallest; the same vocabulary scores the rest."""
+    training except the smallest; the same vocabulary scores the rest.
+
+    One aggregate reduces the training rows to (speed ordinal, road type,
+    label) counts; the vocabulary and the design matrix come from that small
+    table, which is solved exactly."""
     complete = _speed_ordinal().isNotNull() & F.col("road_type").isNotNull()
     train = df.where(F.col("trunk_road_flag").isin(NON_TRUNK, TRUNK) & complete)
-    levels = sorted((r[0] for r in train.select("road_type").distinct().collect()), key=lambda s: s.encode("utf-8"))[1:]
     label = (F.col("trunk_road_flag") == F.lit(TRUNK)).cast("int")
-    intercept, coefs = fit_logistic(train, _trunk_features(levels), label, C=1.0)
+    reduced = train.groupBy(_speed_ordinal().alias("s"), F.col("road_type"), label.alias("y")).agg(
+        F.count(F.lit(1)).alias("w")
+    )
+    rows = bounded_collect(reduced)
+    if rows is None:
+        levels = sorted((r[0] for r in train.select("road_type").distinct().collect()), key=lambda s: s.encode("utf-8"))[1:]
+        intercept, coefs = fit_logistic(train, _trunk_features(levels), label, C=1.0)
+        return TrunkModel(intercept, coefs[0], levels, coefs[1:])
+    levels = sorted({r["road_type"] for r in rows}, key=lambda s: s.encode("utf-8"))[1:]
+    X = np.array([[r["s"]] + [1.0 if r["road_type"] == lv else 0.0 for lv in levels] for r in rows], dtype=float).reshape(
+        len(rows), 1 + len(levels)
+    )
+    y = np.array([r["y"] for r in rows], dtype=float)
+    w = np.array([r["w"] for r in rows], dtype=float)
+    intercept, coefs = fit_weighted_rows(X, y, w, C=1.0)
     return TrunkModel(intercept, coefs[0], levels, coefs[1:])
 
 

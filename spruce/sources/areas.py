@@ -47,3 +47,16 @@ def lookup_slice(lookup: DataFrame, column_name: str) -> DataFrame:
     return lookup.where(F.col("column_name") == F.lit(column_name)).select(
         F.col("Value").cast("string").alias("Value"), F.col("Encoding").cast("int").alias("Encoding")
     )
+
+
+def read_encoded_csv(
+    spark: SparkSession, path: str, columns: dict[str, str], encoding: str = "ISO-8859-1", key: str | None = None
+) -> DataFrame:
+    """A CSV in a single-byte encoding (such as an area table), keeping the
+    ``columns`` mapping of source header to output name; ``key`` names an
+    output column that is kept as text."""
+    df = spark.read.options(header=True, encoding=encoding, inferSchema=False).csv(path)
+    out = df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in columns.items()])
+    if key:
+        out = out.withColumn(key, F.col(key).cast("string"))
+    return out

@@ -251,3 +251,32 @@ def test_week_lookup(spark):
     df = spark.createDataFrame([(dt.date(2011, 1, 2),), (dt.date(2011, 1, 4),), (dt.date(2011, 1, 1),)], "d date")
     got = sorted(tuple(r) for r in encode.week_lookup(df, "d").collect())
     assert got == [("Week number", "2011-01-01 - 2011-01-01", 0), ("Week number", "2011-01-02 - 2011-01-04", 1)]
+
+
+def test_column_helpers(spark):
+    from spruce.operators import columns
+
+    df = spark.createDataFrame(
+        [(1, 0, 1, "x ", None), (2, 1, 0, "gone", "gone")], "id int, day_of_week_Monday int, day_of_week_day int, a string, b string"
+    )
+    picked = columns.select_by_prefix(df, "day_of_week_", ["id"])
+    assert picked.columns == ["id", "Monday", "day"]
+    replaced = columns.replace_value(df, "gone", "0").where("id = 2").first()
+    assert (replaced["a"], replaced["b"]) == ("0", "0")
+    kept = df.where(columns.not_equal("b", "gone"))
+    assert [r["id"] for r in kept.collect()] == [1]
+    assert columns.drop_null_rows(df).count() == 1
+    assert columns.project(df, drop=["a", "b"], rename={"id": "key"}).columns == ["key", "day_of_week_Monday", "day_of_week_day"]
+
+
+def test_encoded_csv_scan(spark, scratch_dir):
+    import os
+
+    from spruce.sources.areas import read_encoded_csv
+
+    path = os.path.join(scratch_dir, "areas.csv")
+    # made-up area rows in a single-byte encoding, with a Welsh letter
+    with open(path, "wb") as fh:
+        fh.write("Local Area (2011 LSOA),Local Authority,Education\nW01000001,Ynys Môn,12\n".encode("latin-1"))
+    out = read_encoded_csv(spark, path, {"Local Area (2011 LSOA)": "lsoacode", "Local Authority": "name", "Education": "edust_rank"}, key="lsoacode")
+    assert out.first()["name"] == "Ynys Môn" and out.columns == ["lsoacode", "name", "edust_rank"]
