@@ -17,8 +17,16 @@ def raw_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw_accidents(spark, table_path(tables_dir, "accidents"))
 
 
-def current_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_records(raw_accidents(spark, tables_dir))
+def current_accidents(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current records (latest delivery per key). With ``columns``, only those
+    are carried through the merge, so the shuffle moves just what the job
+    reads; rows tying on key and arrival time are identical, so the values
+    kept do not depend on the projection."""
+    raw = raw_accidents(spark, tables_dir)
+    if columns is not None:
+        keep = ["accident_index", "received_at"] + [c for c in columns if c not in ("accident_index", "received_at")]
+        raw = raw.select(*keep)
+    return current_records(raw)
 
 
 # DuckDB fragments over the table ``accidents``: typed delivered rows, and

@@ -47,7 +47,7 @@ CHI_SQUARE_COLUMNS = [
 
 def date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month and day of month of each accident date."""
-    cur = current_accidents(spark, tables_dir)
+    cur = current_accidents(spark, tables_dir, ["date"])
     return cur.select("accident_index", month_of("date").alias("Month"), day_of("date").alias("Day"))
 
 
@@ -57,7 +57,7 @@ SELECT accident_index, CAST(month(date) AS INTEGER) AS Month, CAST(day(date) AS
 
 def time_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hour and minute from the H:MM time text."""
-    cur = current_accidents(spark, tables_dir)
+    cur = current_accidents(spark, tables_dir, ["time"])
     hour, minute = _time_parts("time")
     return cur.select("accident_index", hour.alias("Hour"), minute.alias("Minutes"))
 
@@ -71,7 +71,7 @@ FROM cur"""
 
 def flag_dark_and_raining(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1 for rain in unlit darkness, else 0."""
-    cur = current_accidents(spark, tables_dir)
+    cur = current_accidents(spark, tables_dir, ["weather_conditions", "light_conditions"])
     return cur.select(
         "accident_index", flag_both("weather_conditions", RAIN, "light_conditions", DARK_UNLIT).alias("is_Dark_and_Raining")
     )
@@ -86,7 +86,7 @@ FROM cur"""
 
 def sentinel_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five columns whose sentinel texts mean unknown, as nulls."""
-    cur = current_accidents(spark, tables_dir)
+    cur = current_accidents(spark, tables_dir, list(SENTINELS))
     return cur.select("accident_index", *[_sentinel_to_null(c, s).alias(c) for c, s in SENTINELS.items()])
 
 
@@ -102,7 +102,7 @@ FROM cur"""
 
 def impute_second_road_number(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing second road numbers marked with the text -1."""
-    cur = current_accidents(spark, tables_dir)
+    cur = current_accidents(spark, tables_dir, ["second_road_number"])
     return cur.select("accident_index", F.coalesce("second_road_number", F.lit(UNKNOWN_CODE)).alias("second_road_number"))
 
 
@@ -112,7 +112,7 @@ SELECT accident_index, coalesce(second_road_number, '-1') AS second_road_number
 
 def label_encode_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Severity coded by the fixed mapping Slight 1, Serious 2, Fatal 3."""
-    cur = current_accidents(spark, tables_dir).select("accident_index", "accident_severity")
+    cur = current_accidents(spark, tables_dir, ["accident_severity"]).select("accident_index", "accident_severity")
     encoded, _ = label_encode_mapping(cur, "accident_severity", SEVERITY_CODES)
     return encoded
 
@@ -125,7 +125,7 @@ FROM cur"""
 
 def label_encode_police_force(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Police forces coded 0..k-1 in sorted order of the observed names."""
-    cur = current_accidents(spark, tables_dir).select("accident_index", "police_force")
+    cur = current_accidents(spark, tables_dir, ["police_force"]).select("accident_index", "police_force")
     encoded, _ = label_encode_fitted(cur, "police_force")
     return encoded
 
@@ -139,7 +139,7 @@ SELECT accident_index, code AS police_force FROM cur LEFT JOIN codes USING (poli
 
 def one_hot_day_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-of-week indicators, the first level dropped as the baseline."""
-    cur = current_accidents(spark, tables_dir).select("accident_index", "day_of_week")
+    cur = current_accidents(spark, tables_dir, ["day_of_week"]).select("accident_index", "day_of_week")
     levels = fit_vocabularies(cur, ["day_of_week"])["day_of_week"]
     return cur.select("accident_index", *[e.alias(n) for n, e in one_hot_columns("day_of_week", levels, drop_first=True)])
 
@@ -154,7 +154,7 @@ SELECT accident_index,
 
 def severity_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency and share of each severity."""
-    cur = current_accidents(spark, tables_dir)
+    cur = current_accidents(spark, tables_dir, ["accident_severity"])
     return profile.value_counts(cur, "accident_severity", "rows", "share")
 
 
@@ -165,7 +165,7 @@ FROM cur WHERE accident_severity IS NOT NULL GROUP BY accident_severity"""
 
 def severity_share_by_light(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Percentage of each severity within each lighting condition."""
-    cur = current_accidents(spark, tables_dir)
+    cur = current_accidents(spark, tables_dir, ["light_conditions", "accident_severity"])
     return profile.group_percentages(cur, "light_conditions", "accident_severity")
 
 
@@ -178,7 +178,7 @@ GROUP BY light_conditions, accident_severity"""
 
 def hour_severity_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zero-filled counts by hour of day and severity."""
-    cur = current_accidents(spark, tables_dir)
+    cur = current_accidents(spark, tables_dir, ["time", "accident_severity"])
     hour, _ = _time_parts("time")
     return profile.crosstab(cur.select(hour.alias("Hour"), "accident_severity"), "Hour", "accident_severity")
 
@@ -195,7 +195,7 @@ FROM h WHERE Hour IS NOT NULL AND accident_severity IS NOT NULL GROUP BY Hour"""
 
 def missing_rate_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where values are missing: percent missing per group of another column."""
-    cur = current_accidents(spark, tables_dir)
+    cur = current_accidents(spark, tables_dir, ["road_type", "first_road_class", "weather_conditions", "road_surface_conditions", "trunk_road_flag", "speed_limit"])
     return profile.missing_rate_by_group(
         cur,
         [
@@ -220,7 +220,7 @@ FROM cur WHERE speed_limit IS NOT NULL GROUP BY speed_limit"""
 
 def missing_counts_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Districts with unknown area codes: unknown and known counts."""
-    cur = current_accidents(spark, tables_dir)
+    cur = current_accidents(spark, tables_dir, ["local_authority_district", "lsoa_of_accident_location"])
     missing = F.coalesce(F.col("lsoa_of_accident_location") == F.lit(UNKNOWN_CODE), F.lit(True))
     return profile.missing_counts_by_group(cur, "local_authority_district", missing)
 
@@ -235,7 +235,7 @@ HAVING count(*) FILTER (WHERE lsoa_of_accident_location IS NULL OR lsoa_of_accid
 
 def missingness_contrast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First road class shares where road type is missing, present and overall."""
-    cur = current_accidents(spark, tables_dir)
+    cur = current_accidents(spark, tables_dir, ["first_road_class", "road_type"])
     return profile.missingness_contrast(
         cur, "first_road_class", F.col("road_type").isNull(), ("share_missing", "share_present", "share_overall")
     )
@@ -255,7 +255,7 @@ FROM per"""
 def missingness_chi_square(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chi-square tests of missing second road numbers and road types
     against each categorical column."""
-    cur = current_accidents(spark, tables_dir)
+    cur = current_accidents(spark, tables_dir, CHI_SQUARE_COLUMNS + ["second_road_number"])
     flags = [
         ("second_road_number", F.col("second_road_number").isNull()),
         ("road_type", F.col("road_type").isNull()),
@@ -265,7 +265,7 @@ def missingness_chi_square(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def largest_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hundred accidents with the most casualties, then vehicles."""
-    cur = current_accidents(spark, tables_dir)
+    cur = current_accidents(spark, tables_dir, ["number_of_casualties", "number_of_vehicles"])
     order = [
         F.col("number_of_casualties").desc_nulls_last(),
         F.col("number_of_vehicles").desc_nulls_last(),

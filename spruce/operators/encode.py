@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,14 +154,35 @@ def apply_codes(df: DataFrame, col: str, lookup: DataFrame) -> DataFrame:
     return joined.select(*[F.col("__code").alias(col) if c == col else F.col(_q(c)) for c in df.columns])
 
 
-def label_encode_distributed(df: DataFrame, col: str) -> tuple[DataFrame, DataFrame]:
-    """Codes for vocabularies too large to collect: distinct values are
-    numbered by a rank over the distinct values only (never over rows) and
-    joined back by shuffle."""
+def label_encode_distributed(df: DataFrame, col: str, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Codes for vocabularies too large to collect, computed without any
+    single-task step: the distinct values are range-partitioned and sorted
+    within partitions; each value's code is its partition's offset (the
+    running total of the smaller partitions' sizes, a table with one row per
+    partition) plus its position inside the partition. The numbered
+    vocabulary is written once, so both uses see the same numbering, and
+    joins back by shuffle."""
+    from spruce.session import materialize
+
     vals = df.select(F.col(_q(col)).alias("__val")).where(F.col("__val").isNotNull()).distinct()
-    ranked = vals.withColumn("Encoding", (F.row_number().over(Window.orderBy("__val")) - 1).cast("int"))
-    lookup = ranked.select(F.lit(col).alias("column_name"), F.col("__val").cast("string").alias("Value"), "Encoding")
-    return apply_codes(df, col, lookup), lookup
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = vals.repartitionByRange(n, "__val").sortWithinPartitions("__val")
+    numbered = materialize(
+        ranged.select("__val", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__id")),
+        "vocabulary",
+    )
+    sizes = sorted((r["__pid"], r["n"]) for r in numbered.groupBy("__pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, acc = {}, 0
+    for pid, size in sizes:
+        offsets[pid] = acc
+        acc += size
+    offset = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))]) if offsets else None
+    position = F.col("__id") - F.shiftleft(F.col("__pid").cast("long"), 33)
+    code = (F.element_at(offset, F.col("__pid")) + position).cast("int") if offset is not None else F.lit(None).cast("int")
+    lookup = numbered.select(F.lit(col).alias("column_name"), F.col("__val").cast("string").alias("Value"), code.alias("Encoding"))
+    vocab = numbered.select(F.col("__val"), code.alias("__code"))
+    joined = df.join(vocab, F.col(_q(col)) == F.col("__val"), "left")
+    return joined.select(*[F.col("__code").alias(col) if c == col else F.col(_q(c)) for c in df.columns]), lookup
 
 
 def label_decode(df: DataFrame, col: str, lookup: DataFrame) -> DataFrame:

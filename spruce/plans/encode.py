@@ -28,6 +28,7 @@ from spruce.functions.text import number_text_to_int
 from spruce.operators.encode import (
     apply_levels,
     fit_vocabularies,
+    label_encode_distributed,
     lookup_frame,
     one_hot_columns,
     week_lookup,
@@ -106,25 +107,39 @@ def _baseline_for(col: str, levels: list) -> dict:
     return {"drop_first": True}
 
 
-def build_lookup(clean: DataFrame, vocab: dict[str, list]) -> DataFrame:
+def build_lookup(clean: DataFrame, vocab: dict[str, list], extra: list[DataFrame] = ()) -> DataFrame:
     """The long lookup table of every encoding the recipe makes."""
     spark = clean.sparkSession
     rows = []
     for _, out, mapping in GIVEN_MAPPINGS:
         rows += [(out, k, v) for k, v in mapping.items()]
     for c in FITTED_CODES:
-        rows += [(c, _text(v), i) for i, v in enumerate(vocab[c])]
-    return week_lookup(clean, "date", WEEK_COLUMN).unionByName(lookup_frame(spark, rows))
+        if c in vocab:
+            rows += [(c, _text(v), i) for i, v in enumerate(vocab[c])]
+    out = week_lookup(clean, "date", WEEK_COLUMN).unionByName(lookup_frame(spark, rows))
+    for part in extra:
+        out = out.unionByName(part)
+    return out
 
 
 def encode_features(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Feature table and lookup table from the clean accident table."""
-    vocab = fit_vocabularies(clean, INDICATOR_ORDER + FITTED_CODES)
-    lookup = build_lookup(clean, vocab)
+    """Feature table and lookup table from the clean accident table.
 
+    Vocabularies are collected in one pass; if the fitted-code columns hold
+    more distinct values than can be collected, those columns are numbered
+    by the distributed dense ranking instead."""
     coded = clean
-    for c in FITTED_CODES:
-        coded = apply_levels(coded, c, vocab[c])
+    extra = []
+    try:
+        vocab = fit_vocabularies(clean, INDICATOR_ORDER + FITTED_CODES)
+        for c in FITTED_CODES:
+            coded = apply_levels(coded, c, vocab[c])
+    except ValueError:
+        vocab = fit_vocabularies(clean, INDICATOR_ORDER)
+        for c in FITTED_CODES:
+            coded, part = label_encode_distributed(coded, c)
+            extra.append(part)
+    lookup = build_lookup(clean, vocab, extra)
 
     given = {src: (out, mapping) for src, out, mapping in GIVEN_MAPPINGS}
     hour, minute = time_parts("time")

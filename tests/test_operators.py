@@ -280,3 +280,15 @@ def test_encoded_csv_scan(spark, scratch_dir):
         fh.write("Local Area (2011 LSOA),Local Authority,Education\nW01000001,Ynys Môn,12\n".encode("latin-1"))
     out = read_encoded_csv(spark, path, {"Local Area (2011 LSOA)": "lsoacode", "Local Authority": "name", "Education": "edust_rank"}, key="lsoacode")
     assert out.first()["name"] == "Ynys Môn" and out.columns == ["lsoacode", "name", "edust_rank"]
+
+
+def test_distributed_label_codes_match_sorted_order(spark):
+    rng = np.random.default_rng(9)
+    values = [f"v{int(x):05d}" for x in rng.integers(0, 3000, 5000)] + [None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v string")
+    coded, lookup = encode.label_encode_distributed(df, "v", partitions=7)
+    vocab = sorted({v for v in values if v is not None})
+    expected = {v: i for i, v in enumerate(vocab)}
+    got = {r["id"]: r["v"] for r in coded.collect()}
+    assert all(got[i] == (expected[v] if v is not None else None) for i, v in enumerate(values))
+    assert sorted((r["Value"], r["Encoding"]) for r in lookup.collect()) == sorted(expected.items())
