@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spruce.operators.binning import bin_by_edges, quantile_edges
@@ -37,14 +37,42 @@ def group_modes(df: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
     return counts.groupBy(*groups).agg(best["v"].alias("__mode"))
 
 
-def impute_group_mode(df: DataFrame, value: str, groups: Sequence[str], sentinels: Sequence[str] = ()) -> DataFrame:
+def fit_text_modes(df: DataFrame, specs: Sequence[tuple[str, str, Sequence[str]]]) -> dict[tuple[str, str], list | None]:
+    """Modes of several text columns, each within the groups of one text
+    column, fitted in one pass: rows are unpivoted to (value column, group,
+    value) and counted once. ``specs`` holds ``(value, group, sentinels)``;
+    sentinels count as missing. Returns, per ``(value, group)``, the rows
+    ``(group, mode)`` or None when there are too many groups to collect."""
+    entries = []
+    for i, (value, group, sentinels) in enumerate(specs):
+        v = F.col(value)
+        if sentinels:
+            v = F.when(~v.isin(list(sentinels)), v)
+        entries.append(F.struct(F.lit(i).alias("s"), F.col(group).cast("string").alias("g"), v.cast("string").alias("v")))
+    cells = df.select(F.explode(F.array(*entries)).alias("x")).select("x.*")
+    counts = cells.where(F.col("g").isNotNull() & F.col("v").isNotNull()).groupBy("s", "g", "v").agg(F.count(F.lit(1)).alias("n"))
+    best = counts.groupBy("s", "g").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("v").alias("v")))["v"].alias("mode"))
+    rows = bounded_collect(best, COLLECT_MAX_ROWS)
+    out: dict[tuple[str, str], list | None] = {}
+    for i, (value, group, _) in enumerate(specs):
+        out[(value, group)] = None if rows is None else [(r["g"], r["mode"]) for r in rows if r["s"] == i]
+    return out
+
+
+def impute_group_mode(
+    df: DataFrame, value: str, groups: Sequence[str], sentinels: Sequence[str] = (), fitted: list | None = None
+) -> DataFrame:
     """Fill nulls (and ``sentinels``, which first become null) in ``value``
     with the mode of the row's group. A null group key, or a group with no
-    non-null value, leaves the row null; non-null values never change."""
+    non-null value, leaves the row null; non-null values never change.
+    ``fitted`` passes modes already fitted by ``fit_text_modes``."""
     if sentinels:
         df = df.withColumn(value, F.when(~F.col(value).isin(list(sentinels)), F.col(value)))
     modes = group_modes(df, value, groups)
-    rows = bounded_collect(modes, COLLECT_MAX_ROWS)
+    if fitted is not None and len(groups) == 1:
+        rows = [Row(**{groups[0]: g, "__mode": m}) for g, m in fitted]
+    else:
+        rows = bounded_collect(modes, COLLECT_MAX_ROWS)
     if rows is not None and len(rows) <= LITERAL_MAP_MAX:
         # Few groups: the fitted modes become a literal map, so filling is a
         # projection with no join at all.

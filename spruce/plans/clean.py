@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 
 from spruce.operators.dedup import drop_duplicates, latest_per_key
 from spruce.operators.impute import (
+    fit_text_modes,
     grid_cells,
     impute_constant,
     impute_group_mode,
@@ -172,14 +173,24 @@ class ImputeState:
     extras: dict = field(default_factory=dict)
 
 
+# Mode steps whose inputs no earlier step changes, so they can be fitted
+# together on the current records: (step, value, group, sentinels).
+SHARED_MODE_FITS = (
+    ("road_type", "road_type", "first_road_class", ()),
+    ("weather_conditions", "weather_conditions", "road_surface_conditions", ()),
+    ("local_authority_highway", "local_authority_highway", "police_force", (UNKNOWN_CODE,)),
+)
+
+
 def apply_step(df: DataFrame, step: str, state: ImputeState | None = None, seed: int = HOT_DECK_SEED) -> DataFrame:
     """Apply one named imputation step to ``df``."""
+    fitted = state.extras.get(step) if state is not None else None
     if step == "second_road_number":
         return impute_constant(df, "second_road_number", UNKNOWN_CODE)
     if step == "road_type":
-        return impute_group_mode(df, "road_type", ["first_road_class"])
+        return impute_group_mode(df, "road_type", ["first_road_class"], fitted=fitted)
     if step == "weather_conditions":
-        return impute_group_mode(df, "weather_conditions", ["road_surface_conditions"])
+        return impute_group_mode(df, "weather_conditions", ["road_surface_conditions"], fitted=fitted)
     if step == "light_conditions":
         return fill_light(df, seed)
     if step == "road_surface_conditions":
@@ -192,17 +203,27 @@ def apply_step(df: DataFrame, step: str, state: ImputeState | None = None, seed:
     if step == "lsoa_of_accident_location":
         return fill_lsoa(df)
     if step == "local_authority_highway":
-        return impute_group_mode(df, "local_authority_highway", ["police_force"], sentinels=[UNKNOWN_CODE])
+        return impute_group_mode(df, "local_authority_highway", ["police_force"], sentinels=[UNKNOWN_CODE], fitted=fitted)
     raise ValueError(f"unknown imputation step {step!r}")
 
 
 def impute(current: DataFrame, until: str | None = None, state: ImputeState | None = None, seed: int = HOT_DECK_SEED) -> DataFrame:
     """Apply the imputation steps in order, stopping before ``until`` (all of
-    them when None). ``current`` should already be materialized."""
+    them when None). ``current`` should already be materialized.
+
+    The mode steps listed in ``SHARED_MODE_FITS`` read only columns that no
+    earlier step changes, so their modes are fitted in one pass over
+    ``current`` up front; every other fit sees the earlier fills."""
+    state = state if state is not None else ImputeState()
+    steps = list(IMPUTE_STEPS) if until is None else list(IMPUTE_STEPS[: IMPUTE_STEPS.index(until)])
+    shared = [(step, value, group, sent) for step, value, group, sent in SHARED_MODE_FITS if step in steps]
+    if len(shared) > 1:
+        fits = fit_text_modes(current, [(v, g, s) for _, v, g, s in shared])
+        for step, value, group, _ in shared:
+            if fits[(value, group)] is not None:
+                state.extras[step] = fits[(value, group)]
     df = current
-    for step in IMPUTE_STEPS:
-        if step == until:
-            break
+    for step in steps:
         df = apply_step(df, step, state, seed)
     return df
 
