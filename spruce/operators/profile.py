@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spruce.operators.quantiles import exact_quantiles
+from spruce.operators.small import local_table
 
 
 def _unpivot_row(agg: DataFrame, structs: list[Column]) -> DataFrame:
@@ -106,7 +107,7 @@ def distinct_counts(df: DataFrame, approximate: bool = False, lg_k: int = 14) ->
         .groupBy("i")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)], "i int, column_name string")
+    names = local_table(df.sparkSession, [(i, c) for i, c in enumerate(cols)], "i int, column_name string")
     return F.broadcast(names).join(counts, "i", "left").select(
         "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("distinct")
     )
@@ -164,7 +165,8 @@ def describe(df: DataFrame, columns: Sequence[str], approximate: bool = False, a
 
 def value_counts(df: DataFrame, col: str, count_name: str = "rows", share_name: str | None = "share", dropna: bool = True) -> DataFrame:
     """Frequency of each value of ``col`` and its share of the counted rows.
-    The total is a window over the (small) grouped result, not the table."""
+    The total is a window over the grouped result (one row per distinct
+    value of a categorical column), never over the table's rows."""
     src = df.where(F.col(col).isNotNull()) if dropna else df
     counts = src.groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
     if share_name is None:
