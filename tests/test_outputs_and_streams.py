@@ -128,3 +128,13 @@ def test_monthly_counts_resume_and_replay(spark, tiny_dir, scratch_dir):
     assert sorted(monthly.current_counts(spark, work).collect()) == once
     moved = {r["month"]: r["accidents"] for r in once}
     assert sum(moved.values()) == sum(r["accidents"] for r in before)
+
+
+def test_stage_tasks_write_once(spark, tiny_dir, scratch_dir):
+    work = os.path.join(scratch_dir, "stages")
+    first = {r["output"]: (r["written"], r["rows"]) for r in outputs.clean_and_transform_task(spark, tiny_dir, work).collect()}
+    again = {r["output"]: (r["written"], r["rows"]) for r in outputs.clean_and_transform_task(spark, tiny_dir, work).collect()}
+    assert first["features"][0] and not again["features"][0] and first == {k: (True, n) for k, (_, n) in again.items()}
+    aug = {r["output"]: (r["written"], r["rows"]) for r in outputs.augment_dataset_task(spark, tiny_dir, work).collect()}
+    aug2 = {r["output"]: (r["written"], r["rows"]) for r in outputs.augment_dataset_task(spark, tiny_dir, work).collect()}
+    assert aug["enriched"][0] and not aug2["enriched"][0] and aug["enriched"][1] == aug2["enriched"][1]
