@@ -292,3 +292,22 @@ def test_distributed_label_codes_match_sorted_order(spark):
     got = {r["id"]: r["v"] for r in coded.collect()}
     assert all(got[i] == (expected[v] if v is not None else None) for i, v in enumerate(values))
     assert sorted((r["Value"], r["Encoding"]) for r in lookup.collect()) == sorted(expected.items())
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_dir):
+    import os
+
+    from spruce.plans import clean as recipe
+    from spruce.sources.accidents import read_raw_accidents
+
+    raw = read_raw_accidents(spark, os.path.join(small_dir, "accidents.parquet"))
+    shuffled = raw.repartition(7, "police_force")
+    a = recipe.current_records(raw)
+    b = recipe.current_records(shuffled)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    modes_a = impute.impute_group_mode(a, "road_type", ["first_road_class"])
+    modes_b = impute.impute_group_mode(b.repartition(3), "road_type", ["first_road_class"])
+    assert modes_a.exceptAll(modes_b).count() == 0
+    kept_a = dedup.drop_duplicates(a, "accident_index", ["accident_reference", "received_at"], "copies")
+    kept_b = dedup.drop_duplicates(b.repartition(5), "accident_index", ["accident_reference", "received_at"], "copies")
+    assert kept_a.exceptAll(kept_b).count() == 0 and kept_b.exceptAll(kept_a).count() == 0
