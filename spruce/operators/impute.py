@@ -97,7 +97,7 @@ def impute_group_mode(
     return joined.select(*[F.coalesce(F.col(value), F.col("__mode")).alias(value) if c == value else F.col(c) for c in df.columns])
 
 
-def _no_nulls(columns: Sequence[str]) -> Column:
+def no_nulls(columns: Sequence[str]) -> Column:
     cond = F.lit(True)
     for c in columns:
         cond = cond & F.col(f"`{c}`").isNotNull()
@@ -111,6 +111,7 @@ def impute_hot_deck(
     hash_columns: Sequence[str],
     seed: int = 42,
     complete_donors: bool = True,
+    donor_counts: list[tuple] | None = None,
 ) -> DataFrame:
     """Fill nulls in ``value`` with a draw from the donor rows.
 
@@ -121,12 +122,13 @@ def impute_hot_deck(
     and equal for rows equal on those columns. Donor counts per value are
     accumulated in value order into ranges ``[lo, hi)``; the row takes the
     value whose range holds ``hash mod donors``. No donors: stays null.
+    ``donor_counts`` passes ``(value, donors)`` pairs already counted.
     """
     cond = donors & F.col(value).isNotNull()
     if complete_donors:
-        cond = cond & _no_nulls(df.columns)
+        cond = cond & no_nulls(df.columns)
     counts = df.where(cond).groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
-    rows = bounded_collect(counts, COLLECT_MAX_ROWS)
+    rows = donor_counts if donor_counts is not None else bounded_collect(counts, COLLECT_MAX_ROWS)
     if rows is not None:
         rows = sorted((r[0], r[1]) for r in rows)
         total = sum(n for _, n in rows)

@@ -44,6 +44,7 @@ from spruce.operators.impute import (
     impute_constant,
     impute_group_mode,
     impute_hot_deck,
+    no_nulls,
 )
 from spruce.operators.model import fit_logistic, fit_weighted_rows, linear_score
 from spruce.operators.outliers import adaptive_z_filter
@@ -128,16 +129,76 @@ def fit_trunk_model(df: DataFrame) -> TrunkModel:
         levels = sorted((r[0] for r in train.select("road_type").distinct().collect()), key=lambda s: s.encode("utf-8"))[1:]
         intercept, coefs = fit_logistic(train, _trunk_features(levels), label, C=1.0)
         return TrunkModel(intercept, coefs[0], levels, coefs[1:])
-    levels = sorted({r["road_type"] for r in rows}, key=lambda s: s.encode("utf-8"))[1:]
-    X = np.array([[r["s"]] + [1.0 if r["road_type"] == lv else 0.0 for lv in levels] for r in rows], dtype=float).reshape(
+    return trunk_model_from_counts([(r["s"], r["road_type"], r["y"], r["w"]) for r in rows])
+
+
+def trunk_model_from_counts(rows: list[tuple[int, str, int, int]]) -> TrunkModel:
+    """The trunk model from ``(speed ordinal, road type, label, rows)`` counts."""
+    levels = sorted({r[1] for r in rows}, key=lambda s: s.encode("utf-8"))[1:]
+    X = np.array([[r[0]] + [1.0 if r[1] == lv else 0.0 for lv in levels] for r in rows], dtype=float).reshape(
         len(rows), 1 + len(levels)
     )
-    y = np.array([r["y"] for r in rows], dtype=float)
-    w = np.array([r["w"] for r in rows], dtype=float)
+    y = np.array([r[2] for r in rows], dtype=float)
+    w = np.array([r[3] for r in rows], dtype=float)
     intercept, coefs = fit_weighted_rows(X, y, w, C=1.0)
     return TrunkModel(intercept, coefs[0], levels, coefs[1:])
 
 
+def fit_middle_steps(df: DataFrame) -> dict | None:
+    """The fits of steps 4-6 in one pass over the rows after steps 1-3.
+
+    Each reads columns the other two do not change (step 4 changes only
+    the lighting, step 5 only the surface), so fitting them together gives
+    what fitting them in turn gives: the donor count per lighting value, the
+    (weather, surface) counts behind the surface modes, and the trunk
+    model's reduced training rows. None when the counts are too many to
+    collect, in which case the steps fit one by one.
+    """
+    light = F.when(F.col("light_conditions") != F.lit(LIGHT_UNKNOWN), F.col("light_conditions"))
+    d = df.withColumn("light_conditions", light)
+    donors = (F.col("light_conditions") != F.lit(DAYLIGHT)) & no_nulls(d.columns)
+    surface = F.when(F.col("road_surface_conditions") != F.lit(MISSING), F.col("road_surface_conditions"))
+    speed = _speed_ordinal()
+    train = F.col("trunk_road_flag").isin(NON_TRUNK, TRUNK) & speed.isNotNull() & F.col("road_type").isNotNull()
+    label = (F.col("trunk_road_flag") == F.lit(TRUNK)).cast("int")
+
+    def entry(kind: str, a, b, c) -> Column:
+        return F.struct(
+            F.lit(kind).alias("k"), a.cast("string").alias("a"), b.cast("string").alias("b"), c.cast("string").alias("c")
+        )
+
+    none = F.lit(None)
+    cells = F.array(
+        F.when(donors, entry("light", F.col("light_conditions"), none, none)),
+        F.when(surface.isNotNull() & F.col("weather_conditions").isNotNull(), entry("surface", F.col("weather_conditions"), surface, none)),
+        F.when(train, entry("trunk", speed, F.col("road_type"), label)),
+    )
+    counted = (
+        d.select(F.explode(cells).alias("x"))
+        .where(F.col("x").isNotNull())
+        .select("x.*")
+        .groupBy("k", "a", "b", "c")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    rows = bounded_collect(counted)
+    if rows is None:
+        return None
+    donor_counts = sorted((r["a"], r["n"]) for r in rows if r["k"] == "light")
+    best: dict[str, tuple[int, str]] = {}
+    for r in rows:
+        if r["k"] == "surface":
+            cand = (-r["n"], r["b"].encode("utf-8"))
+            if r["a"] not in best or cand < best[r["a"]]:
+                best[r["a"]] = cand
+    surface_modes = [(w, m.decode("utf-8")) for w, (_, m) in best.items()]
+    trunk_rows = [(int(r["a"]), r["b"], int(r["c"]), r["n"]) for r in rows if r["k"] == "trunk"]
+    return {
+        "light_conditions": donor_counts,
+        "road_surface_conditions": surface_modes,
+        "trunk_road_flag": trunk_model_from_counts(trunk_rows),
+    }
+
+
 def fill_trunk_flag(df: DataFrame, model: TrunkModel) -> DataFrame:
     complete = _speed_ordinal().isNotNull() & F.col("road_type").isNotNull()
     predicted = F.when(model.score() > 0, F.lit(TRUNK)).otherwise(F.lit(NON_TRUNK))
@@ -149,10 +210,10 @@ def hash_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in IDENTITY_COLUMNS]
 
 
-def fill_light(df: DataFrame, seed: int = HOT_DECK_SEED) -> DataFrame:
+def fill_light(df: DataFrame, seed: int = HOT_DECK_SEED, donor_counts: list | None = None) -> DataFrame:
     df = df.withColumn("light_conditions", F.when(F.col("light_conditions") != F.lit(LIGHT_UNKNOWN), F.col("light_conditions")))
     donors = F.col("light_conditions") != F.lit(DAYLIGHT)
-    return impute_hot_deck(df, "light_conditions", donors, hash_columns(df), seed=seed)
+    return impute_hot_deck(df, "light_conditions", donors, hash_columns(df), seed=seed, donor_counts=donor_counts)
 
 
 def fill_lsoa(df: DataFrame) -> DataFrame:
@@ -192,11 +253,11 @@ def apply_step(df: DataFrame, step: str, state: ImputeState | None = None, seed:
     if step == "weather_conditions":
         return impute_group_mode(df, "weather_conditions", ["road_surface_conditions"], fitted=fitted)
     if step == "light_conditions":
-        return fill_light(df, seed)
+        return fill_light(df, seed, donor_counts=fitted)
     if step == "road_surface_conditions":
-        return impute_group_mode(df, "road_surface_conditions", ["weather_conditions"], sentinels=[MISSING])
+        return impute_group_mode(df, "road_surface_conditions", ["weather_conditions"], sentinels=[MISSING], fitted=fitted)
     if step == "trunk_road_flag":
-        model = fit_trunk_model(df)
+        model = fitted if fitted is not None else fit_trunk_model(df)
         if state is not None:
             state.trunk_model = model
         return fill_trunk_flag(df, model)
@@ -213,7 +274,8 @@ def impute(current: DataFrame, until: str | None = None, state: ImputeState | No
 
     The mode steps listed in ``SHARED_MODE_FITS`` read only columns that no
     earlier step changes, so their modes are fitted in one pass over
-    ``current`` up front; every other fit sees the earlier fills."""
+    ``current`` up front; steps 4-6 are fitted together on the rows after
+    steps 1-3 (``fit_middle_steps``); every fit sees the fills it depends on."""
     state = state if state is not None else ImputeState()
     steps = list(IMPUTE_STEPS) if until is None else list(IMPUTE_STEPS[: IMPUTE_STEPS.index(until)])
     shared = [(step, value, group, sent) for step, value, group, sent in SHARED_MODE_FITS if step in steps]
@@ -223,7 +285,12 @@ def impute(current: DataFrame, until: str | None = None, state: ImputeState | No
             if fits[(value, group)] is not None:
                 state.extras[step] = fits[(value, group)]
     df = current
+    middle = ("light_conditions", "road_surface_conditions", "trunk_road_flag")
     for step in steps:
+        if step == middle[0] and all(m in steps for m in middle):
+            fits = fit_middle_steps(df)
+            if fits is not None:
+                state.extras.update(fits)
         df = apply_step(df, step, state, seed)
     return df
 

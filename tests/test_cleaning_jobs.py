@@ -89,3 +89,14 @@ def test_clean_table_has_one_row_per_key(spark, small_dir):
     clean = cleaning.clean_accidents(spark, small_dir)
     assert clean.count() == clean.select("accident_index").distinct().count()
     assert "accident_year" not in clean.columns and "received_at" in clean.columns
+
+
+def test_combined_fits_equal_step_by_step_fits(spark, odd_dir):
+    from spruce.plans import clean as recipe
+
+    cur = cleaning._current(spark, odd_dir)
+    together = recipe.impute(cur)
+    one_by_one = cur
+    for step in recipe.IMPUTE_STEPS:
+        one_by_one = recipe.apply_step(one_by_one, step)
+    assert together.exceptAll(one_by_one).count() == 0 and one_by_one.exceptAll(together).count() == 0
