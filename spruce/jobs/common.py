@@ -1,5 +1,5 @@
 """Loading the tables a job reads from a folder of Parquet tables, and the
-SQL fragments the reference queries share."""
+SQL fragments the DuckDB check queries share."""
 
 from __future__ import annotations
 
