@@ -39,7 +39,7 @@ def number_text_to_int(c: str | Column, zero_texts: Iterable[str] = ()) -> Colum
     """
     c = _col(c)
     zeros = list(zero_texts)
-    as_int = F.when(c.rlike(_DECIMAL), F.trim(c).try_cast("double").cast("long").cast("int"))
+    as_int = F.when(c.rlike(_DECIMAL), F.trim(c).try_cast("double").try_cast("long").try_cast("int"))
     if zeros:
         return F.when(c.isin(zeros), F.lit(0)).otherwise(as_int)
     return as_int
