@@ -176,7 +176,6 @@ def adaptive_outlier_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Survivors of the two adaptive z passes, with the cutoffs used."""
     before = _before_outliers(spark, tables_dir)
     after_cas, k_cas = adaptive_z_filter(before, "number_of_casualties", 1.0)
-    after_cas = materialize(after_cas, "after_casualty_filter")
     after_veh, k_veh = adaptive_z_filter(after_cas, "number_of_vehicles", 1.0)
     return after_veh.select(
         "accident_index", F.lit(k_cas).cast("int").alias("casualty_cutoff"), F.lit(k_veh).cast("int").alias("vehicle_cutoff")

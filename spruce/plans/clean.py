@@ -319,7 +319,8 @@ class CleanResult:
 def outlier_passes(before: DataFrame) -> tuple[DataFrame, DataFrame, int | None, int | None]:
     """The two adaptive z passes: casualties, then vehicles over survivors."""
     after_cas, k_cas = adaptive_z_filter(before, "number_of_casualties", 1.0)
-    after_cas = materialize(after_cas, "after_casualty_filter")
+    # ``before`` is a written stage and the pass a literal-cutoff filter over
+    # it, so re-reading it is cheaper than writing the survivors again.
     after_veh, k_veh = adaptive_z_filter(after_cas, "number_of_vehicles", 1.0)
     return after_cas, after_veh, k_cas, k_veh
 
