@@ -8,8 +8,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spruce.llm import packing, simhash, tokenfile
-from spruce.session import scratch_path
+from spruce.llm import chat, decontaminate, extract, hosts, packing, repeats, simhash, tokenfile, topk, toxicity
+from spruce.session import materialize, scratch_path
+
+#: Which hosts and paths of the corpus are wanted.
+URL_RULES = [
+    hosts.Rule("allow", "com", "/"),
+    hosts.Rule("block", "example.com", "/en/"),
+    hosts.Rule("allow", "www.example.com", "/en/"),
+    hosts.Rule("block", "net", "/es/"),
+    hosts.Rule("block", "net", "/fr/"),
+]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -31,7 +40,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies when the corpus is packed into
     sequences of 1024 ids, with a checksum of the piece's ids."""
     docs = _table(spark, tables_dir, "documents")
-    return packing.piece_digests(packing.pack(docs, _tokenizer("byte_bpe_50k.json"), length=1024, end_id=0))
+    found = packing.pieces(packing.pack(docs, _tokenizer("byte_bpe_50k.json"), length=1024, end_id=0))
+    return found.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,3 +50,58 @@ def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "tokens")
     tokenfile.write_tokens(_table(spark, tables_dir, "documents"), path, _tokenizer("word_bpe_49k.json"), end_id=2)
     return tokenfile.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector with all other
+    vectors, in fixed-point integers of 1/1024."""
+    rows = _table(spark, tables_dir, "embeddings").select("vec_id", topk.scaled(F.col("embedding"), 1024).alias("vector"))
+    return topk.top_k(rows.filter("vec_id % 100 = 0").withColumnRenamed("vec_id", "query_id"), rows, k=10)
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the share of it they hold."""
+    return decontaminate.contaminated(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Write ``turns`` as training windows, read them back and give each
+    conversation's turns and training targets as counts and checksums."""
+    read = chat.read_back(materialize(chat.windows(turns), "windows"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    loss = F.array_join("targets", "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's url."""
+    return hosts.judge(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return extract.extract(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document. The model learns from three in four
+    labelled documents; ``held_out`` marks those it never learns from."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.fit_sample(docs.filter(~held_out).join(labels, "doc_id"))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats passages of 50 bytes from earlier
+    documents, and a checksum of what is left."""
+    found = repeats.remove_repeats(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -126,9 +126,9 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = 1024, end_id: int =
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))).mapInArrow(run, SEQUENCES)
 
 
-def piece_digests(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed ``sequences``, with the CRC-32 of its ids as
-    they stand in the sequence."""
+def pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed ``sequences``, with its ids as they stand
+    there: those of a sequence, in order of ``offset``, make up the sequence."""
     rows = sequences.select("sequence_id", "ids", F.inline("pieces"))
     ids = F.expr("substring(ids, cast(4 * offset + 1 as int), cast(4 * length as int))")
-    return rows.select("doc_id", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return rows.select("doc_id", "start", "length", ids.alias("ids"), "doc_tokens", "sequence_id", "offset")

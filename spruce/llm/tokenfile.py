@@ -20,7 +20,7 @@ from spruce.session import materialize
 #: Longest code in bits; the decoding table has two to this power entries.
 LONGEST = 20
 #: Ids between two checkpoints, and ids after which a block is closed.
-STRIDE, BLOCK_IDS = 256, 1 << 20
+STRIDE, BLOCK_IDS = 128, 1 << 17
 
 _BLOCK = "part int, before long, n long, doc_ids binary, lengths binary, offsets binary, bits binary"
 
@@ -148,7 +148,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
             bits, offsets = code.value.encode(np.concatenate([x for _, x in held]))
             lengths = np.array([len(x) for _, x in held], "i8")
             row = {"part": part, "before": before, "n": size, "doc_ids": np.array([d for d, _ in held], "i8").tobytes()}
-            row |= {"lengths": lengths.tobytes(), "offsets": offsets.astype("i8").tobytes(), "bits": bits}
+            row |= {"lengths": lengths.tobytes(), "offsets": offsets.astype("<u4").tobytes(), "bits": bits}
             return pa.RecordBatch.from_pylist([row], _block_schema())
 
         for parts, doc_ids, ids in slices(batches):
@@ -197,7 +197,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         for part, before, _, doc_ids, lengths, offsets, bits in slices(batches, 1):
             sizes = np.frombuffer(lengths[0], "i8")
             ends = np.cumsum(sizes)
-            ids = code.value.decode(bits[0], np.frombuffer(offsets[0], "i8"), int(ends[-1]))
+            ids = code.value.decode(bits[0], np.frombuffer(offsets[0], "<u4"), int(ends[-1]))
             starts = earlier[part[0]] + before[0] + ends - sizes
             for i in range(0, len(sizes), 256):
                 each = [ids[a - n : a].astype("<u4").tobytes() for a, n in zip(ends[i : i + 256], sizes[i : i + 256], strict=True)]

@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 #: Distinct words whose ids one Python worker remembers (about 200 bytes each).
 REMEMBERED_WORDS = 1_000_000
 
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+#: Letters, then ASCII punctuation other than the apostrophe: two or more tokens.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 _LINES = re.compile(r"(\S+)\n(\S.*)", re.DOTALL)
 
 
@@ -46,7 +47,7 @@ class TextEncoder(dict):
         self.keeps_space = self._ids(" a") != self._ids("a")
         self.letters = dict(enumerate(_byte_letters()))
         self.line = self._ids("\na")[: -len(self._ids("a"))]
-        self.points = {point: self._ids("a" + point)[len(self._ids("a")) :] for point in ".,"} | {"": b""}
+        self.tail = functools.lru_cache(100_000)(lambda marks: self._ids("a" + marks)[len(self._ids("a")) :])
 
     def _ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -58,7 +59,7 @@ class TextEncoder(dict):
             raise _Unsplittable
         if plain := _PLAIN.fullmatch(word):
             if plain[2]:
-                ids = self[key[:-1] if before == " " else (before, plain[1])] + self.points[plain[2]]
+                ids = self[plain[1] if before == " " else (before, plain[1])] + self.tail(plain[2])
             else:
                 stem = (" " if self.keeps_space and before == " " else "") + (word.lower() if self.lowers else word)
                 found = self.tokenizer.model.tokenize(stem.encode().decode("latin-1").translate(self.letters))
@@ -74,6 +75,12 @@ class TextEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as unsigned 32-bit integers, little-endian as this machine's."""
+        if self.lowers:  # fewer distinct words; beyond Latin-1, cases can depend on their place
+            try:
+                text.encode("latin-1")
+                text = text.lower()
+            except UnicodeEncodeError:
+                pass
         try:
             first, *rest = text.split(" ")
             return (self._ids(first) if first else b"") + b"".join(map(self.__getitem__, rest))
