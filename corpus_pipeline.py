@@ -27,8 +27,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.fit_sample(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_sample(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return _without(docs, toxicity.score(docs, model).filter(F.col("score") >= TOXIC))
 
 

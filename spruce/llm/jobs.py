@@ -95,8 +95,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled documents; ``held_out`` marks those it never learns from."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_sample(docs.filter(~held_out).join(labels, "doc_id"))
+    model = toxicity.fit_sample(docs, _table(spark, tables_dir, "labels").filter(~held_out))
     return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

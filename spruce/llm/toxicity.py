@@ -174,14 +174,16 @@ def fit(texts: list[tuple[str, int]], share: float, landmarks: int = 160, seed:
     return Model(triples, bias, _fit_logistic(_text_features(strongest, words), labels, weight))
 
 
-def fit_sample(labelled: DataFrame) -> Model:
-    """Fit on ``labelled(doc_id, text, toxic)``: up to ``FIT_TEXTS`` texts of
-    each class, picked by a hash, of up to ``FIT_CHARS`` characters."""
-    labelled = labelled.filter("toxic in (0, 1) and text is not null")
-    counts = dict(labelled.groupBy("toxic").count().collect())
-    short = labelled.filter(F.length("text") <= FIT_CHARS).select("text", "toxic", "doc_id")
-    picked = [r for y in (0, 1) for r in short.filter(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_TEXTS).collect()]
-    return fit([(r.text, r.toxic) for r in picked], counts.get(1, 0) / max(1, sum(counts.values())))
+def fit_sample(docs: DataFrame, labels: DataFrame) -> Model:
+    """Fit on ``docs(doc_id, text)`` with ``labels(doc_id, toxic)``: up to
+    ``FIT_TEXTS`` labelled ids of each class, picked by a hash, and their texts
+    of up to ``FIT_CHARS`` characters. Only picked texts are moved."""
+    labels = labels.select("doc_id", "toxic").filter("toxic in (0, 1)")
+    counts = dict(labels.groupBy("toxic").count().collect())
+    picked = [r for y in (0, 1) for r in labels.filter(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_TEXTS).collect()]
+    ids = docs.sparkSession.createDataFrame(picked, labels.schema)  # two classes of FIT_TEXTS rows at most
+    texts = docs.select("doc_id", "text").filter(F.length("text") <= FIT_CHARS).join(F.broadcast(ids), "doc_id").collect()
+    return fit([(r.text, r.toxic) for r in sorted(texts)], counts.get(1, 0) / max(1, sum(counts.values())))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
