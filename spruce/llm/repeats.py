@@ -19,7 +19,7 @@ from spruce.llm.batches import slices
 from spruce.session import materialize
 
 #: Bytes of a repeated passage, and of the anchors that name it.
-LENGTH, ANCHOR = 50, 16
+LENGTH, ANCHOR = 50, 24
 #: Most passages of one name in a stretch, so that stretches stay short.
 LONGEST_RUN = 64
 #: Bytes of a shard whose transform is built alone, and of shards merged at once.
@@ -35,11 +35,10 @@ def stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if n < LENGTH:
         return (np.zeros(0, "i8"),) * 2 + (np.zeros(0, "u8"),)
     eights = np.ndarray(n - 7, "<u8", buffer=data, strides=(1,))
-    keys = eights[:-8] * np.uint64(0x9E3779B97F4A7C15)
-    keys ^= keys >> np.uint64(29)
-    keys += eights[8:]
-    keys *= np.uint64(0xBF58476D1CE4E5B9)
-    keys ^= keys >> np.uint64(32)
+    keys = np.zeros(n - ANCHOR + 1, "u8")
+    for at in range(0, ANCHOR, 8):
+        keys = (keys + eights[at : at + len(keys)]) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(29)
     width = LENGTH - ANCHOR + 1
     blocks = np.pad(keys, (0, -len(keys) % width), constant_values=np.iinfo("u8").max).reshape(-1, width)
     before = np.minimum.accumulate(blocks, axis=1).ravel()
@@ -55,6 +54,18 @@ def stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return first, last + LENGTH - 1, names[first]
 
 
+def _ranks(keys: np.ndarray, settled: np.ndarray) -> np.ndarray:
+    """Ranks of ``keys`` from 0; equal keys share one unless ``settled``."""
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    new = ordered[1:] != ordered[:-1]
+    if settled.any():
+        new |= settled[order[1:]]
+    rank = np.empty(len(keys), "i8")
+    rank[order] = np.cumsum(np.r_[0, new])
+    return rank
+
+
 def transform(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Suffix order of ``pieces``, each ended by a mark of its own, as places in
     their concatenation, and the symbol before each suffix (0 before a piece,
@@ -65,16 +76,20 @@ def transform(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     inside = np.ones(len(text), bool)
     inside[ends] = False
     text[inside] = np.frombuffer(b"".join(pieces), "u1").astype("u2") + 1
-    rank = text.astype("i8") + len(pieces)
-    rank[ends] = np.arange(len(pieces))
-    step, top = 1, len(text) + len(pieces) + 300
+    # Seven symbols at once, then twice as many each time. A suffix that has
+    # ended is settled: equal ones stand in the order of their pieces.
+    key = np.zeros(len(text), "i8")
+    padded = np.r_[text, np.zeros(7, "u2")].astype("i8")
+    ended = np.zeros(len(text), bool)
+    for i in range(7):
+        symbol = np.where(ended, 0, padded[i : i + len(text)])
+        key = key << 9 | symbol
+        ended |= symbol == 0
+    rank, step = _ranks(key, ended), 7
     while step < sizes.max():
-        key = rank * top
+        key = rank * len(text)
         key[:-step] += rank[step:]
-        order = np.argsort(key, kind="stable")
-        ordered = key[order]
-        rank = np.empty(len(text), "i8")
-        rank[order] = np.cumsum(np.r_[0, ordered[1:] != ordered[:-1]])
+        rank = _ranks(key, np.zeros(1, bool))
         step *= 2
     order = np.argsort(rank, kind="stable")
     return order, np.where(order > 0, text[order - 1], 0)
