@@ -137,10 +137,16 @@ def education_indicator_analysis(spark: SparkSession, tables_dir: str) -> DataFr
     return _indicator_analysis(_decoded(spark, tables_dir), "Education_level")
 
 
+def enrich_mood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features of accidents whose area has a mood indicator, with its category."""
+    features, lookup = features_and_lookup(spark, tables_dir)
+    return enrich.enrich_mood(features, lookup, table(spark, tables_dir, "lsoa_mood"))
+
+
 def mood_indicator_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Severity shares and mean casualties per mood-and-anxiety category."""
     features, lookup = features_and_lookup(spark, tables_dir)
-    mood = enrich.enrich_mood(features, lookup, table(spark, tables_dir, "lsoa_mood"))
+    mood = enrich.enrich_mood(features, lookup, table(spark, tables_dir, "lsoa_mood")).filter("Mood_categories is not null")
     decoded = label_decode(mood.select("Mood_categories", "accident_severity", "number_of_casualties"), "accident_severity", lookup)
     return _indicator_analysis(decoded, "Mood_categories")
 

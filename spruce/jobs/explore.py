@@ -153,9 +153,9 @@ SELECT accident_index,
 
 
 def severity_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Frequency and share of each severity."""
+    """Frequency and share of each severity, largest first."""
     cur = current_accidents(spark, tables_dir, ["accident_severity"])
-    return profile.value_counts(cur, "accident_severity", "rows", "share")
+    return profile.value_counts(cur, "accident_severity", "rows", "share").orderBy(F.desc("rows"), "accident_severity")
 
 
 SEVERITY_VALUE_COUNTS_SQL = f"""WITH {CURRENT_SQL}

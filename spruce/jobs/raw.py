@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spruce.functions.dates import utc_date
-from spruce.jobs.common import CURRENT_SQL, RAW_SQL, current_accidents, raw_accidents
+from spruce.jobs.common import CURRENT_SQL, RAW_SQL, raw_accidents
 from spruce.operators import profile
+from spruce.operators.dedup import merge_latest
 from spruce.operators.validate import validate_accidents
-from spruce.sources.accidents import ACCIDENT_COLUMNS, ACCIDENT_FIELDS, read_delivered, table_path
+from spruce.session import materialize
+from spruce.sources.accidents import ACCIDENT_COLUMNS, ACCIDENT_FIELDS, ARRIVAL, KEY, read_delivered, table_path
 
 NUMERIC_COLUMNS = [
     "location_easting_osgr",
@@ -41,18 +43,28 @@ READ_RAW_ACCIDENTS_SQL = f"WITH {RAW_SQL} SELECT * FROM raw"
 
 
 def upsert_latest_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The keyed table of current records: per accident, its latest delivery."""
-    return current_accidents(spark, tables_dir)
+    """The keyed table of current records: per accident, its latest delivery.
+
+    The deliveries of each arrival year are merged into the stored table in
+    turn, as they would arrive."""
+    raw = raw_accidents(spark, tables_dir)
+    arrived = F.year("received_at")
+    stored = raw.limit(0)
+    for year in sorted(r[0] for r in raw.select(arrived).distinct().collect()):
+        stored = materialize(merge_latest(stored, raw.filter(arrived == year), KEY, ARRIVAL), "current")
+    return stored
 
 
 UPSERT_LATEST_ACCIDENTS_SQL = f"WITH {CURRENT_SQL} SELECT * FROM cur"
 
 
 def validate_raw_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined delivered rows with the rules they break."""
+    """Quarantined delivered rows with the rules they break. Both they and the
+    valid rows, unchanged, are written for the steps that follow."""
     delivered = read_delivered(spark, table_path(tables_dir, "accidents"))
-    _, quarantined = validate_accidents(delivered)
-    return quarantined
+    valid, quarantined = validate_accidents(delivered)
+    materialize(valid, "valid")
+    return materialize(quarantined, "quarantined")
 
 
 VALIDATE_RAW_ACCIDENTS_SQL = """

@@ -56,7 +56,8 @@ def equal_width_bin(x: Column, lo: float | None, hi: float | None, k: int = 4) -
 
 
 def labelled(bin_col: Column, labels: Sequence[str]) -> Column:
-    return F.element_at(F.array(*[F.lit(v) for v in labels]), bin_col + 1)
+    """The label of each bin number; null stays null."""
+    return F.when(bin_col.isNotNull(), F.element_at(F.array(*[F.lit(v) for v in labels]), F.coalesce(bin_col, F.lit(0)) + 1))
 
 
 def min_max_scaled(x: Column, lo: float | None, hi: float | None) -> Column:

@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spruce.operators.small import checked_broadcast
-
 
 def _q(c: str) -> str:
     return f"`{c}`"
@@ -54,9 +52,8 @@ def find_duplicates(df: DataFrame, key: str, exclude: Sequence[str]) -> DataFram
         .where(F.col("copies") >= 2)
     )
     renamed = groups.select(*[F.col(_q(c)).alias(f"__g{i}") for i, c in enumerate(subset)], "copies", "__first")
-    small = checked_broadcast(renamed)
-    cond = [df[_q(c)].eqNullSafe(small[f"__g{i}"]) for i, c in enumerate(subset)]
-    return df.join(small, cond, "inner").select(
+    cond = [df[_q(c)].eqNullSafe(renamed[f"__g{i}"]) for i, c in enumerate(subset)]
+    return df.join(renamed, cond, "inner").select(
         F.col(key), F.col("copies"), (F.col(key) == F.col("__first")).alias("is_first")
     )
 

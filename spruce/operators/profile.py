@@ -71,6 +71,8 @@ def _exact_text(df: DataFrame, c: str) -> Column:
     x = F.col(f"`{c}`")
     if df.schema[c].dataType.typeName() in ("double", "float"):
         x = x + F.lit(0.0)
+    if df.schema[c].dataType.typeName() == "timestamp":  # local text repeats when clocks go back
+        x = F.unix_micros(x)
     return x.cast("string")
 
 

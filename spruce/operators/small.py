@@ -37,8 +37,8 @@ def local_table(spark, rows: list, schema) -> DataFrame:
     """A small table built on the JVM side from rows held by the driver.
 
     Few rows become an inline literal relation (no Python worker is needed
-    to read it); more rows go through Arrow. ``schema`` is a ``StructType``
-    or a DDL string.
+    to read it). Both forms hold the same values, nulls included. ``schema``
+    is a ``StructType`` or a DDL string.
     """
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema
@@ -50,10 +50,7 @@ def local_table(spark, rows: list, schema) -> DataFrame:
             F.struct(*[F.lit(r[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(fields)]) for r in rows
         ]
         return spark.range(1).select(F.inline(F.array(*structs)))
-    import pandas as pd
-
-    pdf = pd.DataFrame([tuple(r) for r in rows], columns=[f.name for f in schema.fields])
-    return spark.createDataFrame(pdf, schema=schema)
+    return spark.createDataFrame([tuple(r) for r in rows], schema=schema)
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -187,10 +187,10 @@ def histogram(df: DataFrame, col: str, max_bins: int = 50) -> DataFrame:
         b = int(math.floor(math.sqrt(n)))
     b = max(1, min(max_bins, b))
     width = (hi - lo) / b
-    if width > 0:
-        idx = F.least(F.floor((x - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(b - 1))
-    else:
-        idx = F.lit(0)
+    # Compared with the edges themselves: a quotient can round below its bin.
+    idx = F.lit(0)
+    for i in range(1, b if width > 0 else 1):
+        idx = idx + (x >= F.lit(lo) + F.lit(i) * F.lit(width)).cast("int")
     counts = df.where(x.isNotNull()).groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     bins = spark.range(b).select(F.col("id").cast("int").alias("bin"))
     out = F.broadcast(bins).join(counts, "bin", "left").select(

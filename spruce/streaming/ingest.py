@@ -2,12 +2,11 @@
 partitioned by accident month, exactly once.
 
 The feed is a folder of files read as a stream with the declared schema.
-Exact re-deliveries (same key and arrival time) are dropped by streaming
-deduplication on ``(accident_index, received_at)``; the watermark on the
-arrival time bounds the deduplication state, since copies of a delivery
-carry the same arrival time and so arrive together. The file sink and the
-checkpoint together make the output exactly once: a stop at any point and a
-restart from the same checkpoint neither lose nor repeat a row.
+Exact re-deliveries (same key and arrival time) are dropped by comparing each
+micro-batch with what is already written, so files may arrive in any order and
+however late. Each micro-batch has a folder of its own, which a replay after a
+stop overwrites: a restart from the same checkpoint neither loses nor repeats a
+row.
 """
 
 from __future__ import annotations
@@ -20,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spruce.sources.accidents import DELIVERED_SCHEMA, typed_accidents
 
-MONTH_PARTITION = "accident_month"
+MONTH_PARTITION, BATCH_PARTITION = "accident_month", "batch"
+KEYS = ["accident_index", "received_at"]
 
 
 def feed_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
@@ -43,10 +43,20 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def deduplicated(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop exact re-deliveries, keeping deduplication state bounded by a
-    watermark on the arrival time."""
-    return stream.withWatermark("received_at", delay).dropDuplicates(["accident_index", "received_at"])
+def append_new(batch: DataFrame, batch_id: int, target: str) -> None:
+    """Write the rows of ``batch`` that no earlier micro-batch has written.
+
+    Copies of a delivery share its date, so only the months of the batch (13
+    at most, null included) are read for the comparison."""
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates(KEYS).withColumn(MONTH_PARTITION, F.month("date"))
+    if batch_id > 0 and _is_dir(spark, target):
+        months = [r[0] for r in rows.select(MONTH_PARTITION).distinct().collect()]
+        same = F.col(MONTH_PARTITION).isin([m for m in months if m is not None])
+        same = same | F.col(MONTH_PARTITION).isNull() if None in months else same
+        written = spark.read.schema(rows.schema.add(BATCH_PARTITION, "long")).parquet(target).filter((F.col(BATCH_PARTITION) < batch_id) & same)
+        rows = rows.join(written.select(*KEYS), KEYS, "left_anti")
+    rows.write.mode("overwrite").partitionBy(MONTH_PARTITION).parquet(f"{target}/{BATCH_PARTITION}={batch_id}")
 
 
 def start_ingest(
@@ -58,14 +68,10 @@ def start_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start (or resume from ``checkpoint``) the ingestion stream."""
-    rows = deduplicated(feed_stream(spark, source, files_per_trigger))
-    rows = rows.withColumn(MONTH_PARTITION, F.month("date"))
     writer = (
-        rows.writeStream.format("parquet")
-        .option("path", target)
+        feed_stream(spark, source, files_per_trigger)
+        .writeStream.foreachBatch(lambda batch, batch_id: append_new(batch, batch_id, target))
         .option("checkpointLocation", checkpoint)
-        .partitionBy(MONTH_PARTITION)
-        .outputMode("append")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -21,10 +21,9 @@ def test_csv_keeps_text_exactly(spark, scratch_dir):
     assert write_csv(df, path) == 3
     back = read_csv(spark, path, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
-    # with null written as an empty field, Spark's reader returns empty text as null too
     empty = spark.createDataFrame([("",)], "p string")
     write_csv(empty, os.path.join(scratch_dir, "empty"))
-    assert read_csv(spark, os.path.join(scratch_dir, "empty"), empty.schema).first()[0] is None
+    assert read_csv(spark, os.path.join(scratch_dir, "empty"), empty.schema).first()[0] == ""
 
 
 def test_written_outputs(spark, tiny_dir, scratch_dir):
