@@ -1,11 +1,16 @@
 """Removal of passages that an earlier document already holds.
 
 Every run of ``LENGTH`` bytes is named by the least hash among its runs of
-``ANCHOR`` bytes, so equal runs get equal names wherever they stand. Only
-stretches whose name occurs in several documents are compared, and each
-different stretch once: the Burrows-Wheeler transforms of shards of them are
+``ANCHOR`` bytes, so equal runs get equal names wherever they stand. A stretch
+is a row of passages of one name. Stretches that are equal from end to end are
+found by their digests alone. Where one name has several different stretches,
+each is compared once: the Burrows-Wheeler transforms of shards of them are
 merged, and neighbours in the merged order that share ``LENGTH`` bytes are
 repeats.
+
+Documents are dealt into parts of bounded size. Each part reduces its stretches
+to distinct ones before anything is exchanged, so a passage that a third of
+all documents share travels once per part.
 """
 
 from __future__ import annotations
@@ -16,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spruce.llm.batches import slices
-from spruce.session import materialize
 
 #: Bytes of a repeated passage, and of the anchors that name it.
 LENGTH, ANCHOR = 50, 24
@@ -24,20 +28,23 @@ LENGTH, ANCHOR = 50, 24
 LONGEST_RUN = 64
 #: Bytes of a shard whose transform is built alone, and of shards merged at once.
 SHARD, MERGED = 1 << 18, 1 << 20
-#: Text bytes whose anchors are compared by one task.
-BUCKET_BYTES = 32_000_000
+#: Text bytes of a part, and text bytes whose digests are compared by one task.
+PART_BYTES, BUCKET_BYTES = 8_000_000, 32_000_000
+
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(starts, ends, names)``: consecutive passages of one name, from the
-    first one's start to the last one's end."""
+def stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(starts, ends, names, digests)``: consecutive passages of one name, from
+    the first one's start to the last one's end. A digest's high half is the low
+    half of the name, its low half a hash of the whole stretch."""
     n = len(data)
     if n < LENGTH:
-        return (np.zeros(0, "i8"),) * 2 + (np.zeros(0, "u8"),)
+        return (np.zeros(0, "i8"),) * 2 + (np.zeros(0, "u8"),) * 2
     eights = np.ndarray(n - 7, "<u8", buffer=data, strides=(1,))
     keys = np.zeros(n - ANCHOR + 1, "u8")
     for at in range(0, ANCHOR, 8):
-        keys = (keys + eights[at : at + len(keys)]) * np.uint64(0x9E3779B97F4A7C15)
+        keys = (keys + eights[at : at + len(keys)]) * _MIX
         keys ^= keys >> np.uint64(29)
     width = LENGTH - ANCHOR + 1
     blocks = np.pad(keys, (0, -len(keys) % width), constant_values=np.iinfo("u8").max).reshape(-1, width)
@@ -51,7 +58,12 @@ def stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         first = np.repeat(first, parts) + place * LONGEST_RUN
         last = np.minimum(first + LONGEST_RUN, np.repeat(last, parts))
-    return first, last + LENGTH - 1, names[first]
+    last = last + LENGTH - 1
+    whole = (last - first).astype("u8")
+    for at in range(0, LONGEST_RUN + LENGTH - 1, ANCHOR):  # anchors that cover the stretch
+        whole = (whole ^ keys[np.minimum(first + at, last - ANCHOR)]) * _MIX
+        whole ^= whole >> np.uint64(32)
+    return first, last, names[first], names[first] << np.uint64(32) | whole >> np.uint64(32)
 
 
 def _ranks(keys: np.ndarray, settled: np.ndarray) -> np.ndarray:
@@ -141,80 +153,127 @@ def first_holders(pieces: list[bytes], holders: np.ndarray) -> list[np.ndarray]:
     return [found[e - n - 1 : e - LENGTH] for e, n in zip(ends, sizes, strict=True)]
 
 
-def _shared_names(texts: DataFrame) -> DataFrame:
-    """``(doc_id, names)``: the low halves of the names in a document that
-    a different text has too. They only select what is compared."""
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = int(total // BUCKET_BYTES + 1)
-
-    def deal(batches):
-        for doc_ids, texts, digests in slices(batches):
-            names = [np.unique(stretches(t)[2]) for t in texts]
-            owner, text = (np.repeat(np.array(x, "i8"), [len(x) for x in names]) for x in (doc_ids, digests))
-            every = np.concatenate(names)
-            bucket = ((every >> np.uint64(32)) % np.uint64(buckets)).astype("i8")
-            order = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            used = [b for b in range(buckets) if edges[b] < edges[b + 1]]
-            parts = [order[edges[b] : edges[b + 1]] for b in used]
-            packed = [pa.array([x[p].tobytes() for p in parts], pa.binary()) for x in (owner, text, every.astype("u4"))]
-            yield pa.record_batch([pa.array(used, pa.int32()), *packed], ["bucket", "owners", "texts", "names"])
-
-    def shared(table: pa.Table) -> pa.Table:
-        owners, texts, names = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("owners", "i8"), ("texts", "i8"), ("names", "u4")))
-        order = np.argsort(names, kind="stable")
-        starts = np.flatnonzero(np.r_[True, names[order][1:] != names[order][:-1]])
-        differ = np.minimum.reduceat(texts[order], starts) != np.maximum.reduceat(texts[order], starts)
-        kept = order[np.repeat(differ, np.diff(starts, append=len(order)))]
-        kept = kept[np.argsort(owners[kept], kind="stable")]
-        starts = np.flatnonzero(np.diff(owners[kept], prepend=-1)) if len(kept) else np.zeros(0, "i8")
-        lists = [names[kept[a:b]].tobytes() for a, b in zip(starts, [*starts[1:], len(kept)], strict=True)]
-        return pa.table({"doc_id": pa.array(owners[kept[starts]]), "names": pa.array(lists, pa.binary())})
-
-    dealt = texts.select("doc_id", "text", F.xxhash64("text")).mapInArrow(deal, "bucket int, owners binary, texts binary, names binary")
-    found = dealt.groupBy("bucket").applyInArrow(shared, "doc_id long, names binary")
-    return found.groupBy("doc_id").agg(F.collect_list("names").alias("names"))
+class _Part:
+    """The stretches of a part's documents, in the order of their ids.
+
+    ``digests`` are distinct; ``holders`` are the first documents with each, and
+    ``places`` where it first stands. Documents without an id have none."""
+
+    def __init__(self, table: pa.Table):
+        table = table.sort_by("doc_id")
+        self.doc_ids, self.texts = table["doc_id"].to_pylist(), table["text"]
+        found = [stretches(t.as_py() if i is not None else b"") for i, t in zip(self.doc_ids, self.texts, strict=True)]
+        self.edges = np.cumsum([0] + [len(f[0]) for f in found])
+        self.starts, self.ends, self.names, every = (np.concatenate(x) for x in zip(*found, strict=True))
+        self.rows = np.repeat(np.arange(len(found)), np.diff(self.edges))
+        self.owners = np.array([i or 0 for i in self.doc_ids], "i8")[self.rows]
+        self.digests, self.places, self.which = np.unique(every, return_index=True, return_inverse=True)
+        self.holders = self.owners[self.places]
+
+
+def _numbers(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.drop_null().to_pylist()), kind)
+
+
+def _shared(texts: DataFrame, buckets: int) -> DataFrame:
+    """``(part, copied, open)``: digests of stretches whose first holder in the
+    part comes after another part's, and of those that the first of all holders
+    has in the part and whose name has other stretches too.
+
+    Digests are compared within buckets of names. Two different stretches pass
+    for one only if 64 bits agree within a bucket of bounded size."""
+
+    def deal(table: pa.Table) -> pa.Table:
+        part = _Part(table)
+        order = np.argsort(part.places)
+        bucket = ((part.names[part.places[order]] >> np.uint64(32)) % np.uint64(buckets)).astype("i4")
+        order = order[np.argsort(bucket, kind="stable")]
+        edges = np.searchsorted(np.sort(bucket), np.arange(buckets + 1))
+        used = np.flatnonzero(np.diff(edges))
+        packed = [pa.array([x[order[edges[b] : edges[b + 1]]].tobytes() for b in used], pa.binary()) for x in (part.digests, part.holders)]
+        return pa.table([pa.array(used, pa.int32()), pa.array([table["part"][0].as_py()] * len(used), pa.int64()), *packed], ["bucket", "part", "digests", "holders"])
+
+    def compare(table: pa.Table) -> pa.Table:
+        digests, holders = _numbers(table["digests"], "u8"), _numbers(table["holders"], "i8")
+        row = np.repeat(np.arange(len(table)), [len(x) // 8 for x in table["digests"].to_pylist()])
+        order = np.argsort(digests, kind="stable")
+        digests, holders, row = digests[order], holders[order], row[order]
+        new = np.r_[True, digests[1:] != digests[:-1]]
+        first = np.minimum.reduceat(holders, np.flatnonzero(new))[np.cumsum(new) - 1]
+        names = digests >> np.uint64(32)
+        other = np.r_[True, names[1:] != names[:-1]]
+        starts, name = np.flatnonzero(other), np.cumsum(other) - 1
+        several = (np.add.reduceat(new.astype("i8"), starts) > 1) & (np.minimum.reduceat(first, starts) < np.maximum.reduceat(first, starts))
+        lists = []
+        for kept in (first < holders, (first == holders) & several[name]):
+            own, listed = row[kept], digests[kept]
+            by_row = np.argsort(own, kind="stable")
+            edges = np.searchsorted(own[by_row], np.arange(len(table) + 1))
+            lists.append(pa.array([listed[by_row[a:b]].tobytes() for a, b in zip(edges, edges[1:], strict=False)], pa.binary()))
+        return pa.table([table["part"], *lists], ["part", "copied", "open"])
+
+    dealt = texts.groupBy("part").applyInArrow(deal, "bucket int, part long, digests binary, holders binary")
+    return dealt.groupBy("bucket").applyInArrow(compare, "part long, copied binary, open binary")
+
+
+def _open_pieces(texts: DataFrame, shared: DataFrame) -> DataFrame:
+    """``(part, digest, name, first, piece)`` of the stretches to be compared."""
+
+    def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
+        wanted = _numbers(answers["open"], "u8")
+        if not len(table) or not len(wanted):
+            return pa.table({"part": pa.array([], pa.int64()), "digest": pa.array([], pa.int64()), "name": pa.array([], pa.int64()), "first": pa.array([], pa.int64()), "piece": pa.array([], pa.binary())})
+        part = _Part(table)
+        chosen = np.flatnonzero(np.isin(part.digests, wanted))
+        chosen = chosen[np.argsort(part.places[chosen])]
+        places, pieces, last, text = part.places[chosen], [], -1, b""
+        for row, a, b in zip(part.rows[places].tolist(), part.starts[places].tolist(), part.ends[places].tolist(), strict=True):
+            if row != last:
+                last, text = row, part.texts[row].as_py()
+            pieces.append(text[a:b])
+        numbers = [np.full(len(chosen), table["part"][0].as_py()), part.digests[chosen].view("i8"), part.names[places].view("i8"), part.holders[chosen]]
+        return pa.table([*map(pa.array, numbers), pa.array(pieces, pa.binary())], ["part", "digest", "name", "first", "piece"])
+
+    return texts.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(cut, "part long, digest long, name long, first long, piece binary")
 
 
 def _repeated_passages(pieces: DataFrame) -> DataFrame:
-    """``(name, key, first, copied, every)`` of distinct
-    ``pieces(name, key, piece, first)``: bit ``i`` of ``copied`` is set if a
-    document before ``first`` holds the piece's passage ``i``; ``every`` has a
-    bit for each passage."""
+    """``(part, digest, passages)``: bit ``i`` of ``passages`` is set if a document
+    before the piece's ``first`` holds its passage ``i``; pieces without any are
+    left out."""
 
     def run(batches):
         def found(rows):
-            names, keys, pieces, first = (np.array(x) if i != 2 else x for i, x in enumerate(zip(*rows, strict=True)))
+            parts, digests, names, first, pieces = (np.array(x) if i != 4 else x for i, x in enumerate(zip(*rows, strict=True)))
             copied = np.zeros(len(rows), "u8")
             several = np.flatnonzero(np.r_[False, names[1:] == names[:-1]] | np.r_[names[1:] == names[:-1], False])
             if len(several):
                 for i, holders in zip(several, first_holders([pieces[i] for i in several], first[several]), strict=True):
                     copied[i] = np.packbits(np.pad(holders < first[i], (0, 64 - len(holders))), bitorder="little").view("<u8")[0]
-            every = np.uint64(2**64 - 1) >> np.array([64 - (len(p) - LENGTH + 1) for p in pieces], "u8")
-            return pa.record_batch([pa.array(x) for x in (names, keys, first, copied.view("i8"), every.view("i8"))], ["name", "key", "first", "copied", "every"])
+            kept = copied != 0
+            return pa.record_batch([pa.array(x[kept]) for x in (parts, digests, copied.view("i8"))], ["part", "digest", "passages"])
 
         held, size = [], 0
         for columns in slices(batches, 4096):
             for row in zip(*columns, strict=True):
-                if size >= MERGED and row[0] != held[-1][0]:
+                if size >= MERGED and row[2] != held[-1][2]:
                     yield found(held)
                     held, size = [], 0
                 held.append(row)
-                size += len(row[2])
+                size += len(row[4])
         if held:
             yield found(held)
 
-    ordered = pieces.select("name", "key", "piece", "first").repartition("name").sortWithinPartitions("name")
-    return ordered.mapInArrow(run, "name long, key long, first long, copied long, every long")
+    return pieces.repartition("name").sortWithinPartitions("name").mapInArrow(run, "part long, digest long, passages long")
 
 
-def covered(size: int, spans: list[dict]) -> np.ndarray:
-    """Which of ``size`` bytes belong to the passages whose bits ``spans`` set."""
+def covered(size: int, starts: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """Which of ``size`` bytes belong to passages: bit ``i`` of ``passages`` stands
+    for the one that begins ``i`` bytes after its start."""
     change = np.zeros(size + 1, "i8")
-    if spans:
-        bits = np.unpackbits(np.array([s["passages"] for s in spans], "i8").view("u1").reshape(-1, 8), axis=1, bitorder="little")
-        row, place = np.nonzero(bits)
-        at = np.array([s["start"] for s in spans])[row] + place
+    if len(starts):
+        row, place = np.nonzero(np.unpackbits(passages.view("u1").reshape(-1, 8), axis=1, bitorder="little"))
+        at = starts[row] + place
         np.add.at(change, at, 1)
         np.add.at(change, at + LENGTH, -1)
     return np.cumsum(change[:-1]) > 0
@@ -226,42 +285,30 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``kept`` is the UTF-8 text (as binary) without each byte that belongs to a passage of
     ``LENGTH`` bytes which also stands in a document with a smaller ``doc_id``.
     Passages never cross documents and are judged on the input texts. Null and
-    short texts stay whole. Of equal texts only the first is searched; the
-    others are repeats from end to end."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    firsts = materialize(texts.groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "firsts")
-
-    def cut(batches):
-        for doc_ids, texts, names in slices(batches, 64):
-            owners, starts, held, pieces = [], [], [], []
-            for doc_id, text, own in zip(doc_ids, texts, names, strict=True):
-                first, last, name = stretches(text)
-                kept = np.isin(name.astype("u4"), np.frombuffer(b"".join(own), "u4"))
-                owners += [doc_id] * int(kept.sum())
-                starts += first[kept].tolist()
-                held += name[kept].view("i8").tolist()
-                pieces += [text[a:b] for a, b in zip(first[kept].tolist(), last[kept].tolist(), strict=True)]
-            columns = [*(pa.array(x, pa.int64()) for x in (owners, starts, held)), pa.array(pieces, pa.binary())]
-            yield pa.record_batch(columns, ["doc_id", "start", "name", "piece"])
-
-    searched = texts.join(_shared_names(texts).join(firsts, "doc_id", "left_semi"), "doc_id").select("doc_id", "text", "names")
-    pieces = searched.mapInArrow(cut, "doc_id long, start long, name long, piece binary")
-    pieces = materialize(pieces.withColumn("key", F.xxhash64("piece")), "pieces")
-    distinct = pieces.groupBy("name", "key", "piece").agg(F.min("doc_id").alias("first"))
-    copied = pieces.select("doc_id", "start", "name", "key").join(_repeated_passages(distinct), ["name", "key"])
-    passages = F.when(F.col("doc_id") > F.col("first"), F.col("every")).otherwise(F.col("copied"))
-    spans = copied.select("doc_id", "start", passages.alias("passages")).filter("passages <> 0")
-    spans = firsts.join(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "passages")).alias("spans")), "doc_id", "left")
-    spans = spans.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
-
-    def cleaned(batches):
-        for doc_ids, texts, spans in slices(batches, 64):
-            rows = []
-            for text, own in zip(texts, spans, strict=True):
-                gone = covered(len(text), own) if own is not None else np.full(len(text), len(text) >= LENGTH)
-                kept = np.frombuffer(text, "u1")[~gone].tobytes()
-                rows.append((len(text), int(gone.sum()), int((gone & ~np.r_[False, gone[:-1]]).sum()), kept))
-            sizes = [pa.array(x, pa.int64()) for x in (doc_ids, *([r[i] for r in rows] for i in range(3)))]
-            yield pa.record_batch([*sizes, pa.array([r[3] for r in rows], pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    return texts.join(spans, "doc_id", "left").mapInArrow(cleaned, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    short texts stay whole, and so do rows without a ``doc_id``, which are no
+    source of repeats either; rows that share an id do not affect each other."""
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    part = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))), F.lit(total // PART_BYTES + 1))
+    texts = docs.select(part.alias("part"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    shared = _shared(texts, total // BUCKET_BYTES + 1)
+    partly = _repeated_passages(_open_pieces(texts, shared))
+
+    def clean(table: pa.Table, answers: pa.Table) -> pa.Table:
+        part, rows = _Part(table), []
+        passages = np.where(np.isin(part.digests, _numbers(answers["copied"], "u8")), np.uint64(2**64 - 1), np.uint64(0))
+        some = answers.filter(answers["digest"].is_valid())
+        passages[np.searchsorted(part.digests, some["digest"].to_numpy().view("u8"))] = some["passages"].to_numpy().view("u8")
+        passages = np.where(part.owners > part.holders[part.which], np.uint64(2**64 - 1), passages[part.which])
+        passages &= np.uint64(2**64 - 1) >> (64 - (part.ends - part.starts - LENGTH + 1)).astype("u8")
+        for text, a, b in zip(part.texts, part.edges, part.edges[1:], strict=False):
+            text, own = text.as_py(), a + np.flatnonzero(passages[a:b])
+            if not len(own):
+                rows.append((len(text), 0, 0, text))
+                continue
+            gone = covered(len(text), part.starts[own], passages[own])
+            rows.append((len(text), int(gone.sum()), int((gone & ~np.r_[False, gone[:-1]]).sum()), np.frombuffer(text, "u1")[~gone].tobytes()))
+        sizes = [pa.array(x, pa.int64()) for x in (part.doc_ids, *([r[i] for r in rows] for i in range(3)))]
+        return pa.table([*sizes, pa.array([r[3] for r in rows], pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    answers = shared.select("part", "copied").unionByName(partly, allowMissingColumns=True)
+    return texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(clean, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

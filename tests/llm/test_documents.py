@@ -58,7 +58,10 @@ def test_links_connect_a_dense_group_in_split_cells(spark, monkeypatch):
     assert {found[i] for i in range(64)} == {0} and 1000 not in found
 
 
-def test_repeated_passages_match_brute_force(spark, texts):
+@pytest.mark.parametrize("part_bytes", [repeats.PART_BYTES, 3000])
+def test_repeated_passages_match_brute_force(spark, texts, monkeypatch, part_bytes):
+    monkeypatch.setattr(repeats, "PART_BYTES", part_bytes)
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", part_bytes * 4)
     seen, want = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -68,6 +71,8 @@ def test_repeated_passages_match_brute_force(spark, texts):
         seen.update(windows)
     found = repeats.remove_repeats(documents(spark, texts)).collect()
     assert {r.doc_id: bytes(r.kept) for r in found} == want
+    unnamed = documents(spark, texts).withColumn("doc_id", F.lit(None).cast("long"))
+    assert {r.n_removed for r in repeats.remove_repeats(unnamed).collect()} == {0}
     assert repeats.remove_repeats(documents(spark, texts).limit(0)).count() == 0
 
 
