@@ -26,8 +26,9 @@ from spruce.llm.batches import slices
 LENGTH, ANCHOR = 50, 24
 #: Most passages of one name in a stretch, so that stretches stay short.
 LONGEST_RUN = 64
-#: Bytes of a shard whose transform is built alone, and of shards merged at once.
-SHARD, MERGED = 1 << 18, 1 << 20
+#: Bytes of a shard whose transform is built alone, and of shards merged at once:
+#: what fits a core's cache.
+SHARD, MERGED = 1 << 16, 1 << 18
 #: Text bytes of a part, and text bytes whose digests are compared by one task.
 PART_BYTES, BUCKET_BYTES = 8_000_000, 32_000_000
 
@@ -123,8 +124,7 @@ def merge(symbols: list[np.ndarray], marks: list[int], depth: int) -> tuple[np.n
         before = np.empty(len(shard), "u2")
         for i, own in enumerate(symbols):
             before[shard == i] = own
-        rows = np.flatnonzero(before)
-        rows = rows[np.argsort(before[rows], kind="stable")]
+        rows = np.argsort(before, kind="stable")[len(ended) :]
         symbol, old = before[rows], block[rows]
         shard = np.r_[ended, shard[rows]]
         starts = np.ones(len(shard), bool)
