@@ -6,7 +6,9 @@ is a row of passages of one name. Stretches that are equal from end to end are
 found by their digests alone. Where one name has several different stretches,
 each is compared once: the Burrows-Wheeler transforms of shards of them are
 merged, and neighbours in the merged order that share ``LENGTH`` bytes are
-repeats.
+repeats. A name with very many different stretches (a common line that goes on
+differently in each document) is split: its passages are named and compared one
+by one, so that no task gets them all.
 
 Documents are dealt into parts of bounded size. Each part reduces its stretches
 to distinct ones before anything is exchanged, so a passage that a third of
@@ -26,6 +28,8 @@ from spruce.llm.batches import slices
 LENGTH, ANCHOR = 50, 24
 #: Most passages of one name in a stretch, so that stretches stay short.
 LONGEST_RUN = 64
+#: Most different stretches of one name that are compared whole.
+CROWD = 1_000
 #: Bytes of a shard whose transform is built alone, and of shards merged at once:
 #: what fits a core's cache.
 SHARD, MERGED = 1 << 16, 1 << 18
@@ -170,15 +174,44 @@ class _Part:
         self.digests, self.places, self.which = np.unique(every, return_index=True, return_inverse=True)
         self.holders = self.owners[self.places]
 
+    def pick(self, digests: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+        """Numbers and bytes of the stretches with ``digests``, as they stand."""
+        chosen = np.flatnonzero(np.isin(self.digests, digests))
+        chosen = chosen[np.argsort(self.places[chosen])]
+        places, pieces, last, text = self.places[chosen], [], -1, b""
+        for row, a, b in zip(self.rows[places].tolist(), self.starts[places].tolist(), self.ends[places].tolist(), strict=True):
+            if row != last:
+                last, text = row, self.texts[row].as_py()
+            pieces.append(text[a:b])
+        return chosen, pieces
+
+
+def single_passages(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(piece, place, hash)`` of every passage in ``pieces``."""
+    sizes = np.array([len(p) for p in pieces], "i8")
+    counts = sizes - LENGTH + 1
+    piece = np.repeat(np.arange(len(pieces)), counts)
+    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    hashes = np.zeros(len(piece), "u8")
+    if len(piece):
+        data = b"".join(pieces)
+        eights = np.ndarray(len(data) - 7, "<u8", buffer=data, strides=(1,))
+        starts = place + (np.cumsum(sizes) - sizes)[piece]
+        for at in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+            hashes = (hashes ^ eights[starts + at]) * _MIX
+            hashes ^= hashes >> np.uint64(32)
+    return piece, place, hashes
+
 
 def _numbers(column: pa.ChunkedArray, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.drop_null().to_pylist()), kind)
 
 
 def _shared(texts: DataFrame, buckets: int) -> DataFrame:
-    """``(part, copied, open)``: digests of stretches whose first holder in the
-    part comes after another part's, and of those that the first of all holders
-    has in the part and whose name has other stretches too.
+    """``(part, copied, open, crowded)``: digests of stretches whose first holder
+    in the part comes after another part's, and of those that the first of all
+    holders has in the part and whose name has other stretches too, up to
+    ``CROWD`` or more.
 
     Digests are compared within buckets of names. Two different stretches pass
     for one only if 64 bits agree within a bucket of bounded size."""
@@ -203,44 +236,48 @@ def _shared(texts: DataFrame, buckets: int) -> DataFrame:
         names = digests >> np.uint64(32)
         other = np.r_[True, names[1:] != names[:-1]]
         starts, name = np.flatnonzero(other), np.cumsum(other) - 1
-        several = (np.add.reduceat(new.astype("i8"), starts) > 1) & (np.minimum.reduceat(first, starts) < np.maximum.reduceat(first, starts))
+        different = np.add.reduceat(new.astype("i8"), starts)
+        several = (different > 1) & (np.minimum.reduceat(first, starts) < np.maximum.reduceat(first, starts))
         lists = []
-        for kept in (first < holders, (first == holders) & several[name]):
+        for kept in (first < holders, (first == holders) & (several & (different <= CROWD))[name], (first == holders) & (several & (different > CROWD))[name]):
             own, listed = row[kept], digests[kept]
             by_row = np.argsort(own, kind="stable")
             edges = np.searchsorted(own[by_row], np.arange(len(table) + 1))
             lists.append(pa.array([listed[by_row[a:b]].tobytes() for a, b in zip(edges, edges[1:], strict=False)], pa.binary()))
-        return pa.table([table["part"], *lists], ["part", "copied", "open"])
+        return pa.table([table["part"], *lists], ["part", "copied", "open", "crowded"])
 
     dealt = texts.groupBy("part").applyInArrow(deal, "bucket int, part long, digests binary, holders binary")
-    return dealt.groupBy("bucket").applyInArrow(compare, "part long, copied binary, open binary")
+    return dealt.groupBy("bucket").applyInArrow(compare, "part long, copied binary, open binary, crowded binary")
 
 
 def _open_pieces(texts: DataFrame, shared: DataFrame) -> DataFrame:
-    """``(part, digest, name, first, piece)`` of the stretches to be compared."""
+    """``(part, digest, name, first, piece)`` of the stretches to be compared, and
+    of each different passage of the crowded ones, whose hash is its digest and
+    its name."""
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
-        wanted = _numbers(answers["open"], "u8")
-        if not len(table) or not len(wanted):
-            return pa.table({"part": pa.array([], pa.int64()), "digest": pa.array([], pa.int64()), "name": pa.array([], pa.int64()), "first": pa.array([], pa.int64()), "piece": pa.array([], pa.binary())})
-        part = _Part(table)
-        chosen = np.flatnonzero(np.isin(part.digests, wanted))
-        chosen = chosen[np.argsort(part.places[chosen])]
-        places, pieces, last, text = part.places[chosen], [], -1, b""
-        for row, a, b in zip(part.rows[places].tolist(), part.starts[places].tolist(), part.ends[places].tolist(), strict=True):
-            if row != last:
-                last, text = row, part.texts[row].as_py()
-            pieces.append(text[a:b])
-        numbers = [np.full(len(chosen), table["part"][0].as_py()), part.digests[chosen].view("i8"), part.names[places].view("i8"), part.holders[chosen]]
-        return pa.table([*map(pa.array, numbers), pa.array(pieces, pa.binary())], ["part", "digest", "name", "first", "piece"])
+        whole, crowded = _numbers(answers["open"], "u8"), _numbers(answers["crowded"], "u8")
+        columns = [np.zeros(0, "i8")] * 4
+        pieces: list[bytes] = []
+        if len(table) and len(whole) + len(crowded):
+            part = _Part(table)
+            chosen, pieces = part.pick(whole)
+            split, long = part.pick(crowded)
+            piece, place, hashes = single_passages(long)
+            hashes, at = np.unique(hashes, return_index=True)  # the first holder's comes first
+            pieces += [long[i][j : j + LENGTH] for i, j in zip(piece[at].tolist(), place[at].tolist(), strict=True)]
+            digests = np.r_[part.digests[chosen], hashes].view("i8")
+            names = np.r_[part.names[part.places[chosen]], hashes].view("i8")
+            columns = [np.full(len(pieces), table["part"][0].as_py()), digests, names, part.holders[np.r_[chosen, split[piece[at]]]]]
+        return pa.table([*map(pa.array, columns), pa.array(pieces, pa.binary())], ["part", "digest", "name", "first", "piece"])
 
     return texts.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(cut, "part long, digest long, name long, first long, piece binary")
 
 
 def _repeated_passages(pieces: DataFrame) -> DataFrame:
     """``(part, digest, passages)``: bit ``i`` of ``passages`` is set if a document
-    before the piece's ``first`` holds its passage ``i``; pieces without any are
-    left out."""
+    before the piece's ``first`` holds its passage ``i``; it is null for passages
+    compared one by one. Pieces without any are left out."""
 
     def run(batches):
         def found(rows):
@@ -251,7 +288,8 @@ def _repeated_passages(pieces: DataFrame) -> DataFrame:
                 for i, holders in zip(several, first_holders([pieces[i] for i in several], first[several]), strict=True):
                     copied[i] = np.packbits(np.pad(holders < first[i], (0, 64 - len(holders))), bitorder="little").view("<u8")[0]
             kept = copied != 0
-            return pa.record_batch([pa.array(x[kept]) for x in (parts, digests, copied.view("i8"))], ["part", "digest", "passages"])
+            single = (names == digests)[kept]
+            return pa.record_batch([pa.array(parts[kept]), pa.array(digests[kept]), pa.array(copied.view("i8")[kept], mask=single)], ["part", "digest", "passages"])
 
         held, size = [], 0
         for columns in slices(batches, 4096):
@@ -296,8 +334,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def clean(table: pa.Table, answers: pa.Table) -> pa.Table:
         part, rows = _Part(table), []
         passages = np.where(np.isin(part.digests, _numbers(answers["copied"], "u8")), np.uint64(2**64 - 1), np.uint64(0))
-        some = answers.filter(answers["digest"].is_valid())
+        some = answers.filter(answers["passages"].is_valid())
         passages[np.searchsorted(part.digests, some["digest"].to_numpy().view("u8"))] = some["passages"].to_numpy().view("u8")
+        split, long = part.pick(_numbers(answers["crowded"], "u8"))
+        if len(split):
+            piece, place, hashes = single_passages(long)
+            _, at, same = np.unique(hashes, return_index=True, return_inverse=True)
+            single = answers.filter(answers["passages"].is_null())["digest"].drop_null().to_numpy().view("u8")
+            repeated = np.isin(hashes, single) | (part.holders[split[piece]] > part.holders[split[piece[at]]][same])
+            np.bitwise_or.at(passages, split[piece[repeated]], np.uint64(1) << place[repeated].astype("u8"))
         passages = np.where(part.owners > part.holders[part.which], np.uint64(2**64 - 1), passages[part.which])
         passages &= np.uint64(2**64 - 1) >> (64 - (part.ends - part.starts - LENGTH + 1)).astype("u8")
         for text, a, b in zip(part.texts, part.edges, part.edges[1:], strict=False):
@@ -310,5 +355,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         sizes = [pa.array(x, pa.int64()) for x in (part.doc_ids, *([r[i] for r in rows] for i in range(3)))]
         return pa.table([*sizes, pa.array([r[3] for r in rows], pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    answers = shared.select("part", "copied").unionByName(partly, allowMissingColumns=True)
+    answers = shared.select("part", "copied", "crowded").unionByName(partly, allowMissingColumns=True)
     return texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(clean, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -58,8 +58,11 @@ def test_links_connect_a_dense_group_in_split_cells(spark, monkeypatch):
     assert {found[i] for i in range(64)} == {0} and 1000 not in found
 
 
-@pytest.mark.parametrize("part_bytes", [repeats.PART_BYTES, 3000])
-def test_repeated_passages_match_brute_force(spark, texts, monkeypatch, part_bytes):
+@pytest.mark.parametrize(("part_bytes", "crowd"), [(repeats.PART_BYTES, repeats.CROWD), (3000, repeats.CROWD), (3000, 1), (20_000, 8)])
+def test_repeated_passages_match_brute_force(spark, texts, monkeypatch, part_bytes, crowd):
+    line = "A line that many documents hold and that each of them continues in its own way: "
+    texts = texts + [f"{i % 7} {line}{i * i % 90} {'and so on' * (i % 3)}" for i in range(150)]
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     monkeypatch.setattr(repeats, "PART_BYTES", part_bytes)
     monkeypatch.setattr(repeats, "BUCKET_BYTES", part_bytes * 4)
     seen, want = set(), {}
