@@ -3,7 +3,7 @@
 Every run of ``LENGTH`` bytes is named by the least hash among its runs of
 ``ANCHOR`` bytes, so equal runs get equal names wherever they stand. A stretch
 is a row of passages of one name. Stretches that are equal from end to end are
-found by their digests alone. Where one name has several different stretches,
+found by their names and digests alone, 128 bits. Where one name has several different stretches,
 each is compared once: the Burrows-Wheeler transforms of shards of them are
 merged, and neighbours in the merged order that share ``LENGTH`` bytes are
 repeats. A name with very many different stretches (a common line that goes on
@@ -36,21 +36,30 @@ SHARD, MERGED = 1 << 16, 1 << 18
 #: Text bytes of a part, and text bytes whose digests are compared by one task.
 PART_BYTES, BUCKET_BYTES = 8_000_000, 32_000_000
 
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+_MIX, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+
+
+def _eights(data: bytes) -> np.ndarray:
+    """A hash of the eight bytes from each place on. They are mixed before they
+    are summed up, so that changes of a few letters cannot cancel out."""
+    mixed = np.ndarray(len(data) - 7, "<u8", buffer=data, strides=(1,)) * _MIX
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= _MIX
+    return mixed
 
 
 def stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(starts, ends, names, digests)``: consecutive passages of one name, from
-    the first one's start to the last one's end. A digest's high half is the low
-    half of the name, its low half a hash of the whole stretch."""
+    the first one's start to the last one's end. A digest is a hash of the whole
+    stretch, in 64 bits that do not depend on the name's."""
     n = len(data)
     if n < LENGTH:
         return (np.zeros(0, "i8"),) * 2 + (np.zeros(0, "u8"),) * 2
-    eights = np.ndarray(n - 7, "<u8", buffer=data, strides=(1,))
+    eights = _eights(data)
     keys = np.zeros(n - ANCHOR + 1, "u8")
     for at in range(0, ANCHOR, 8):
-        keys = (keys + eights[at : at + len(keys)]) * _MIX
-        keys ^= keys >> np.uint64(29)
+        keys *= _STEP
+        keys += eights[at : at + len(keys)]
     width = LENGTH - ANCHOR + 1
     blocks = np.pad(keys, (0, -len(keys) % width), constant_values=np.iinfo("u8").max).reshape(-1, width)
     before = np.minimum.accumulate(blocks, axis=1).ravel()
@@ -68,7 +77,7 @@ def stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     for at in range(0, LONGEST_RUN + LENGTH - 1, ANCHOR):  # anchors that cover the stretch
         whole = (whole ^ keys[np.minimum(first + at, last - ANCHOR)]) * _MIX
         whole ^= whole >> np.uint64(32)
-    return first, last, names[first], names[first] << np.uint64(32) | whole >> np.uint64(32)
+    return first, last, names[first], whole
 
 
 def _ranks(keys: np.ndarray, settled: np.ndarray) -> np.ndarray:
@@ -195,11 +204,11 @@ def single_passages(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
     hashes = np.zeros(len(piece), "u8")
     if len(piece):
         data = b"".join(pieces)
-        eights = np.ndarray(len(data) - 7, "<u8", buffer=data, strides=(1,))
+        eights = _eights(data)
         starts = place + (np.cumsum(sizes) - sizes)[piece]
         for at in (*range(0, LENGTH - 8, 8), LENGTH - 8):
-            hashes = (hashes ^ eights[starts + at]) * _MIX
-            hashes ^= hashes >> np.uint64(32)
+            hashes *= _STEP
+            hashes += eights[starts + at]
     return piece, place, hashes
 
 
@@ -213,8 +222,9 @@ def _shared(texts: DataFrame, buckets: int) -> DataFrame:
     holders has in the part and whose name has other stretches too, up to
     ``CROWD`` or more.
 
-    Digests are compared within buckets of names. Two different stretches pass
-    for one only if 64 bits agree within a bucket of bounded size."""
+    Stretches are compared within buckets of names. Two different ones pass for
+    one only if both the name and the digest agree, 64 bits each. Those of one
+    name, however many, are told apart by all 64 bits of the digest."""
 
     def deal(table: pa.Table) -> pa.Table:
         part = _Part(table)
@@ -223,18 +233,17 @@ def _shared(texts: DataFrame, buckets: int) -> DataFrame:
         order = order[np.argsort(bucket, kind="stable")]
         edges = np.searchsorted(np.sort(bucket), np.arange(buckets + 1))
         used = np.flatnonzero(np.diff(edges))
-        packed = [pa.array([x[order[edges[b] : edges[b + 1]]].tobytes() for b in used], pa.binary()) for x in (part.digests, part.holders)]
-        return pa.table([pa.array(used, pa.int32()), pa.array([table["part"][0].as_py()] * len(used), pa.int64()), *packed], ["bucket", "part", "digests", "holders"])
+        packed = [pa.array([x[order[edges[b] : edges[b + 1]]].tobytes() for b in used], pa.binary()) for x in (part.names[part.places], part.digests, part.holders)]
+        return pa.table([pa.array(used, pa.int32()), pa.array([table["part"][0].as_py()] * len(used), pa.int64()), *packed], ["bucket", "part", "names", "digests", "holders"])
 
     def compare(table: pa.Table) -> pa.Table:
-        digests, holders = _numbers(table["digests"], "u8"), _numbers(table["holders"], "i8")
+        names, digests, holders = _numbers(table["names"], "u8"), _numbers(table["digests"], "u8"), _numbers(table["holders"], "i8")
         row = np.repeat(np.arange(len(table)), [len(x) // 8 for x in table["digests"].to_pylist()])
-        order = np.argsort(digests, kind="stable")
-        digests, holders, row = digests[order], holders[order], row[order]
-        new = np.r_[True, digests[1:] != digests[:-1]]
-        first = np.minimum.reduceat(holders, np.flatnonzero(new))[np.cumsum(new) - 1]
-        names = digests >> np.uint64(32)
+        order = np.lexsort((digests, names))
+        names, digests, holders, row = names[order], digests[order], holders[order], row[order]
         other = np.r_[True, names[1:] != names[:-1]]
+        new = other | np.r_[True, digests[1:] != digests[:-1]]
+        first = np.minimum.reduceat(holders, np.flatnonzero(new))[np.cumsum(new) - 1]
         starts, name = np.flatnonzero(other), np.cumsum(other) - 1
         different = np.add.reduceat(new.astype("i8"), starts)
         several = (different > 1) & (np.minimum.reduceat(first, starts) < np.maximum.reduceat(first, starts))
@@ -246,7 +255,7 @@ def _shared(texts: DataFrame, buckets: int) -> DataFrame:
             lists.append(pa.array([listed[by_row[a:b]].tobytes() for a, b in zip(edges, edges[1:], strict=False)], pa.binary()))
         return pa.table([table["part"], *lists], ["part", "copied", "open", "crowded"])
 
-    dealt = texts.groupBy("part").applyInArrow(deal, "bucket int, part long, digests binary, holders binary")
+    dealt = texts.groupBy("part").applyInArrow(deal, "bucket int, part long, names binary, digests binary, holders binary")
     return dealt.groupBy("bucket").applyInArrow(compare, "part long, copied binary, open binary, crowded binary")
 
 

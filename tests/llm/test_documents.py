@@ -1,5 +1,6 @@
 """Document operators against brute force, on small rows built here."""
 
+import itertools
 import os
 import random
 
@@ -79,6 +80,19 @@ def test_repeated_passages_match_brute_force(spark, texts, monkeypatch, part_byt
     assert repeats.remove_repeats(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_digests_tell_all_stretches_of_a_common_line_apart():
+    data = b"".join(b"A line that very many documents continue in another way: %d. " % (i * i) for i in range(200_000))
+    starts, ends, _, digests = repeats.stretches(data)
+    assert len(np.unique(digests)) == len({data[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)})
+
+
+def test_passages_that_differ_in_a_few_letters_have_hashes_of_their_own():
+    letters = b"abcdefghijklmnopqrstuvwxyz"
+    passages = [b"number %c   %c   %c" % x + b"." * 34 for x in itertools.product(letters, repeat=3)]
+    assert {len(p) for p in passages} == {repeats.LENGTH}
+    assert len(np.unique(repeats.single_passages(passages)[2])) == len(passages)
+
+
 def test_merged_transforms_keep_the_suffix_order():
     pieces = [b"banana\x00", b"ananas", b"nab", b"banana\x00"]
     order, _ = repeats.transform(pieces)
