@@ -3,12 +3,14 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents that
 go on, with the columns they came with; the last returns packed pieces. What a
 stage returns is written as Parquet and read again before the next one starts.
+Rows need no id, and ids may repeat: stages judge each row by itself.
 """
 
 from __future__ import annotations
 
 import functools
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,35 +22,50 @@ from spruce.session import materialize
 TOXIC = 0.3
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``rejected``. The ids are written first, so
-    Spark knows their size and moves the texts only if they are many."""
-    return docs.join(materialize(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(docs.columns)
+def _without(docs: DataFrame, reject: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` but for the rows that ``reject`` names by ``doc_id``. It gets them
+    with a number of their own there, and with their real id as ``given_id``.
+
+    The numbers are written with the rows, so they stay the same. Those of
+    rejected rows are written too, so Spark knows their size and moves the texts
+    only if they are many."""
+    rows = materialize(docs.withColumn("given_id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()), "rows")
+    rejected = materialize(reject(rows).select("doc_id").distinct(), "rejected")
+    return rows.join(rejected, "doc_id", "left_anti").withColumn("doc_id", F.col("given_id")).select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     model = toxicity.fit_sample(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return _without(docs, toxicity.score(docs, model).filter(F.col("score") >= TOXIC))
+    return _without(docs, lambda rows: toxicity.score(rows, model).filter(F.col("score") >= TOXIC))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of near duplicates, the document with the smallest id stays."""
-    return _without(docs, simhash.near_duplicates(docs, shingle=3, distance=3).filter("doc_id <> component_id"))
+    """Of near duplicates, the document with the smallest id stays; one without
+    an id stays only if none has any. Of rows that share an id, one stays."""
+
+    def others(rows: DataFrame) -> DataFrame:
+        ids = rows.select("doc_id", "given_id")
+        groups = simhash.near_duplicates(rows, shingle=3, distance=3).select("doc_id", "component_id").join(ids, "doc_id")
+        first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("given_id").alias("unnamed"), "given_id", "doc_id")).alias("first")).select("first.*")
+        unnamed = F.when(F.col("unnamed"), F.col("doc_id")).alias("unnamed")
+        return ids.join(first.groupBy("given_id", unnamed).agg(F.min("doc_id").alias("doc_id")), "doc_id", "left_anti")
+
+    return _without(docs, others)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Passages of earlier documents are cut from the text; every document
     stays. Cuts fall between bytes: what is left of a character goes too."""
-    kept = repeats.remove_repeats(docs).select("doc_id", F.col("kept").cast("string").alias("text"))
+    rest = [c for c in docs.columns if c not in ("text", "n_chars")]
+    kept = repeats.remove_repeats(docs, rest).select("carried.*", F.col("kept").cast("string").alias("text"))
     whole = F.replace(F.make_valid_utf8("text"), F.lit("�"), F.lit(""))
     kept = kept.withColumn("text", F.when(F.is_valid_utf8("text"), F.col("text")).otherwise(whole))
-    rest = docs.drop("text", "n_chars").join(kept, "doc_id")
-    return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return _without(docs, decontaminate.contaminated(docs, benchmark))
+    return _without(docs, lambda rows: decontaminate.contaminated(rows, benchmark))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -17,10 +17,13 @@ all documents share travels once per part.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spruce.llm.batches import slices
 
@@ -174,7 +177,7 @@ class _Part:
 
     def __init__(self, table: pa.Table):
         table = table.sort_by("doc_id")
-        self.doc_ids, self.texts = table["doc_id"].to_pylist(), table["text"]
+        self.table, self.doc_ids, self.texts = table, table["doc_id"].to_pylist(), table["text"]
         found = [stretches(t.as_py() if i is not None else b"") for i, t in zip(self.doc_ids, self.texts, strict=True)]
         self.edges = np.cumsum([0] + [len(f[0]) for f in found])
         self.starts, self.ends, self.names, every = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -326,8 +329,9 @@ def covered(size: int, starts: np.ndarray, passages: np.ndarray) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every row of ``docs``.
+def remove_repeats(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every row of ``docs``,
+    and a struct ``carried`` of the row's columns named there, if any.
 
     ``kept`` is the UTF-8 text (as binary) without each byte that belongs to a passage of
     ``LENGTH`` bytes which also stands in a document with a smaller ``doc_id``.
@@ -336,7 +340,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     source of repeats either; rows that share an id do not affect each other."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     part = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))), F.lit(total // PART_BYTES + 1))
-    texts = docs.select(part.alias("part"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    texts = docs.select(part.alias("part"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"), *([F.struct(*carried).alias("carried")] if carried else []))
+    schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    schema = StructType([*schema, *(f for f in texts.schema if f.name == "carried")])
     shared = _shared(texts, total // BUCKET_BYTES + 1)
     partly = _repeated_passages(_open_pieces(texts, shared))
 
@@ -362,7 +368,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             gone = covered(len(text), part.starts[own], passages[own])
             rows.append((len(text), int(gone.sum()), int((gone & ~np.r_[False, gone[:-1]]).sum()), np.frombuffer(text, "u1")[~gone].tobytes()))
         sizes = [pa.array(x, pa.int64()) for x in (part.doc_ids, *([r[i] for r in rows] for i in range(3)))]
-        return pa.table([*sizes, pa.array([r[3] for r in rows], pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+        along = [part.table["carried"]] if carried else []
+        return pa.table([*sizes, pa.array([r[3] for r in rows], pa.binary()), *along], schema.names)
 
     answers = shared.select("part", "copied", "crowded").unionByName(partly, allowMissingColumns=True)
-    return texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(clean, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(clean, schema)
