@@ -25,23 +25,40 @@ _RAW = frozenset("script style textarea title iframe noembed noframes xmp".split
 #: Elements that never hold main text, as blocks or within one.
 _DROPPED = frozenset("head nav footer aside form menu dialog".split())
 _DROPPED_INLINE = frozenset("noscript template button select svg object canvas audio video".split())
-_DROPPED_NAMES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?(?:[^"'>]*[\s_-])?(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|navigation|nav|navbar|menu|breadcrumbs?"""
-    r"""|sidebar|complementary|header|footer|contentinfo|comments?|disqus|notice|cookies?|consent|popup|modal|newsletter|share|social|related)(?![a-z0-9])""",
-    re.IGNORECASE,
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|([^\s"'>]+))""", re.IGNORECASE)
+#: Whole names of blocks beside the main text, and of readers' replies.
+_BESIDE = re.compile(
+    r"ads?|ads?[_-](?:slot|unit|box|banner|container|wrapper)|advert\w*|sponsor\w*|promo\w*|banner|breadcrumbs?|complementary|contentinfo|notice|popup|modal"
+    r"|(?:(?:site|top|main|left|right|primary|secondary)[_-])?(?:navigation|nav|navbar|menu|sidebar)|(?:site[_-])?(?:header|footer)"
+    r"|(?:cookies?|consent)(?:[_-](?:banner|notice|consent|bar|popup))?|newsletter(?:[_-](?:signup|form|box))?"
+    r"|(?:share|social)(?:[_-](?:links|buttons|icons|bar|share))?|related(?:[_-](?:posts|articles|links|stories))?"
 )
+_REPLIES = re.compile(r"comments?(?:[_-](?:list|section|area|thread))?|disqus(?:[_-]thread)?")
+#: A block of such a name with more than this share of the page's text stays.
+_MOST, _MOST_REPLIES = 0.5, 0.9
 #: An open element that a new one of the same group ends.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
+def _most(attributes: str) -> float:
+    """The share of the page's text up to which a block with ``attributes`` is
+    dropped for its names."""
+    names = [n for found in _NAMES.findall(attributes) for n in "".join(found).lower().split()]
+    if any(map(_REPLIES.fullmatch, names)):
+        return _MOST_REPLIES
+    return _MOST if any(map(_BESIDE.fullmatch, names)) else 0.0
+
+
 class _Node:
-    """A block element: its characters outside links, and the tags below it."""
+    """A block element: its characters outside links, and the tags below it;
+    ``size`` counts all characters, ``most`` is what ``_most`` gives."""
 
-    __slots__ = ("tag", "parent", "dropped", "own", "chars", "tags", "total")
+    __slots__ = ("tag", "parent", "dropped", "most", "article", "own", "chars", "tags", "size", "total")
 
-    def __init__(self, tag: str, parent: _Node | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
-        self.own = self.chars = self.tags = 0
+    def __init__(self, tag: str, parent: _Node | None, dropped: bool, most: float = 0.0):
+        self.tag, self.parent, self.dropped, self.most = tag, parent, dropped, most
+        self.article = tag in ("article", "main")
+        self.own = self.chars = self.tags = self.size = 0
         self.total = 0.0
 
     def density(self) -> float:
@@ -98,8 +115,8 @@ def _read(html: str) -> tuple[list[_Node], list[tuple[_Node, str]]]:
             if tag in ("html", "body") or tag in _VOID:
                 continue
             inside = any(n.tag in ("article", "main") for n in at.path())
-            dropped = at.dropped or tag in _DROPPED or (tag == "header" and not inside) or bool(_DROPPED_NAMES.search(found[3]))
-            at = _Node(tag, at, dropped)
+            dropped = at.dropped or tag in _DROPPED or (tag == "header" and not inside)
+            at = _Node(tag, at, dropped, _most(found[3]))
             nodes.append(at)
         elif tag == "a":
             link = not found[1]
@@ -112,6 +129,23 @@ def _read(html: str) -> tuple[list[_Node], list[tuple[_Node, str]]]:
     return nodes, blocks
 
 
+def _drop_named(nodes: list[_Node], blocks: list[tuple[_Node, str]]):
+    """Drop blocks beside the main text by name. One that is or holds an article,
+    or has most of the text, is a wrapper whose name tells of something else. Size
+    says nothing of blocks outside the articles of a page that has some."""
+    for node, text in blocks:
+        node.size += len(text)
+    for node in reversed(nodes[1:]):
+        node.parent.size += node.size
+        node.parent.article |= node.article and not node.dropped
+    for node in nodes[1:]:
+        wrapper = node.article and node.most != _MOST_REPLIES
+        if node.most and not wrapper:
+            judged = not nodes[0].article or any(n.tag in ("article", "main") for n in node.path())
+            wrapper = (judged or node.article) and node.size > node.most * nodes[0].size
+        node.dropped |= node.parent.dropped or (node.most > 0 and not wrapper)
+
+
 def main_text(html: str) -> str:
     """The article of a page, one line for each block of text.
 
@@ -123,6 +157,7 @@ def main_text(html: str) -> str:
     by element and class names first.
     """
     nodes, blocks = _read(html)
+    _drop_named(nodes, blocks)
     for node in reversed(nodes):
         node.chars += node.own
         node.total += node.own
@@ -134,7 +169,7 @@ def main_text(html: str) -> str:
     threshold = min(n.density() for n in best.path())
     best = next((n for n in best.path() if n.tag in ("article", "main")), best)
     chosen = {id(n) for n in nodes if n is best or (n.parent is best.parent and n.tag == best.tag != "p" and n.density() >= threshold)}
-    return "\n".join(text for node, text in blocks if any(id(n) in chosen for n in node.path()))
+    return "\n".join(text for node, text in blocks if not node.dropped and any(id(n) in chosen for n in node.path()))
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -16,6 +16,16 @@ def test_main_text_of_pages():
     assert extract.main_text("<div><p>Long text of the page.<ul><li>a<li>b</ul></div><p class=notice>no") == "Long text of the page.\na\nb"
 
 
+def test_wrappers_stay_whatever_they_are_called():
+    text = "<h1 class=entry-header>Head</h1><p>The text of the page, which is long enough."
+    for name in ("content has-sidebar", "post no-comments", "hentry social", "sidebar"):
+        for tag in ("div", "article", "main"):
+            page = f"<body><div class='{name}'><{tag}>{text}</{tag}></div><div class='site-footer'>All rights reserved</div>"
+            assert extract.main_text(page) == "Head\nThe text of the page, which is long enough."
+    replies = "<div id=comments><article><p>" + "A reader says a lot. " * 9 + "</article></div>"
+    assert extract.main_text(f"<main>{text}{replies}</main>") == "Head\nThe text of the page, which is long enough."
+
+
 def test_extract_keeps_every_row(spark):
     pages = spark.createDataFrame([(1, None, None), (1, "u", "<p>x</p>"), (2, "u", "")], "page_id long, url string, html string")
     assert sorted(map(tuple, extract.extract(pages).select("page_id", "text").collect())) == [(1, ""), (1, "x"), (2, "")]
