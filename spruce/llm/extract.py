@@ -20,6 +20,7 @@ _BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset(["hr"])
+_TEXT = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 #: Elements whose content is not markup.
 _RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
 #: Elements that never hold main text, as blocks or within one.
@@ -146,6 +147,30 @@ def _drop_named(nodes: list[_Node], blocks: list[tuple[_Node, str]]):
         node.dropped |= node.parent.dropped or (node.most > 0 and not wrapper)
 
 
+def _enclosing(nodes: list[_Node], best: _Node, threshold: float) -> set[int]:
+    """What to keep of a page without an article element: all parts of the least
+    element that holds ``best``, every other element as dense as ``threshold``, and
+    headings and paragraphs, which may be short; but no lists of links."""
+    inside, above = {id(best)}, {id(n) for n in best.path()}
+    passing, menus = {id(best): 1}, set()
+    for node in nodes[1:]:
+        if id(node.parent) in inside or id(node.parent) in menus:
+            (inside if id(node.parent) in inside else menus).add(id(node))
+        elif id(node) not in above and not node.dropped and node.size:
+            if node.tag not in _TEXT and 2 * node.chars < node.size:
+                menus.add(id(node))
+            elif node.own and (node.tag in _TEXT or node.density() >= threshold):
+                passing[id(node)] = 1
+    for node in reversed(nodes[1:]):
+        passing[id(node.parent)] = passing.get(id(node.parent), 0) + passing.get(id(node), 0)
+    widest = next(n for n in best.path() if passing[id(n)] == passing[id(nodes[0])])
+    kept = {id(widest)}
+    for node in nodes[1:]:
+        if id(node.parent) in kept and id(node) not in menus:
+            kept.add(id(node))
+    return kept
+
+
 def main_text(html: str) -> str:
     """The article of a page, one line for each block of text.
 
@@ -153,7 +178,8 @@ def main_text(html: str) -> str:
     below it. The subtree whose children's densities have the largest sum is
     the article; it is widened to an enclosing ``article`` or ``main``, and to
     siblings of its kind that are as dense as the thinnest element between it
-    and the body. Menus, notices, adverts, comments and the like are taken out
+    and the body. Without those elements it is widened to all that is as dense,
+    with headings and paragraphs, wherever they stand. Menus, notices, adverts, comments and the like are taken out
     by element and class names first.
     """
     nodes, blocks = _read(html)
@@ -167,7 +193,11 @@ def main_text(html: str) -> str:
             node.parent.total += node.density()
     best = max(reversed(nodes), key=lambda n: -1 if n.dropped else n.total)
     threshold = min(n.density() for n in best.path())
-    best = next((n for n in best.path() if n.tag in ("article", "main")), best)
+    article = next((n for n in best.path() if n.tag in ("article", "main")), None)
+    if not article:
+        kept = _enclosing(nodes, best, threshold)
+        return "\n".join(text for node, text in blocks if not node.dropped and id(node) in kept)
+    best = article
     chosen = {id(n) for n in nodes if n is best or (n.parent is best.parent and n.tag == best.tag != "p" and n.density() >= threshold)}
     return "\n".join(text for node, text in blocks if not node.dropped and any(id(n) in chosen for n in node.path()))
 

@@ -26,6 +26,15 @@ def test_wrappers_stay_whatever_they_are_called():
     assert extract.main_text(f"<main>{text}{replies}</main>") == "Head\nThe text of the page, which is long enough."
 
 
+def test_pages_without_an_article_element_keep_all_sections():
+    long = "A long paragraph of the page that goes on for quite a while. " * 3
+    menu = "<ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul>"
+    page = f"<div><h1>Title</h1><p>Intro</p><div><p>{long}<p>{long}</div></div>"
+    assert extract.main_text(menu + page).split("\n") == ["Title", "Intro", long.strip(), long.strip()]
+    page = f"<div><div><p>{long}<p>{long}</div></div>{menu}<section><div>{long}</div></section>"
+    assert extract.main_text(page).split("\n") == [long.strip()] * 3
+
+
 def test_extract_keeps_every_row(spark):
     pages = spark.createDataFrame([(1, None, None), (1, "u", "<p>x</p>"), (2, "u", "")], "page_id long, url string, html string")
     assert sorted(map(tuple, extract.extract(pages).select("page_id", "text").collect())) == [(1, ""), (1, "x"), (2, "")]
