@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 START, TEXT, END = "<|start|>", "<|text|>", "<|end|>"
 #: Turns of a conversation that one running sum covers; sums of runs are summed in turn.
 RUN_TURNS = 1_000
+#: What tells conversations apart: a number, 0 where it is missing, and whether it is.
+CONVERSATION = ["conv_id", "unnamed"]
 
 
 def escape(text: Column) -> Column:
@@ -34,13 +36,13 @@ def _numbered(turns: DataFrame) -> DataFrame:
     conversation is spread over its runs."""
     order = ["turn", "role", "text"]
     runs = turns.withColumn("run", F.floor(F.coalesce("turn", F.lit(-RUN_TURNS)) / RUN_TURNS))
-    earlier = Window.partitionBy("conv_id").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    sums = runs.groupBy("conv_id", "run").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("turns"))
-    sums = sums.select("conv_id", "run", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"run_{c}") for c in ("tokens", "turns")])
-    inside = Window.partitionBy("conv_id", "run").orderBy(*order)
+    earlier = Window.partitionBy(*CONVERSATION).orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    sums = runs.groupBy(*CONVERSATION, "run").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("turns"))
+    sums = sums.select(*CONVERSATION, "run", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"run_{c}") for c in ("tokens", "turns")])
+    inside = Window.partitionBy(*CONVERSATION, "run").orderBy(*order)
     before = F.coalesce(F.sum("tokens").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return runs.join(sums, ["conv_id", "run"]).select(
-        "conv_id", "role", "text", "tokens", (F.col("run_turns") + F.row_number().over(inside)).alias("place"), (F.col("run_tokens") + before).alias("before")
+    return runs.join(sums, [*CONVERSATION, "run"]).select(
+        *CONVERSATION, "role", "text", "tokens", (F.col("run_turns") + F.row_number().over(inside)).alias("place"), (F.col("run_tokens") + before).alias("before")
     )
 
 
@@ -56,34 +58,36 @@ def windows(turns: DataFrame, budget: int = 2048, history: int = 256, tokens=tok
     are not repeated, so each is a target once.
 
     Rows go by ``turn``, then role and text; null turns come first. Null roles
-    and texts are empty; repeated rows are turns of their own. No rows, no
+    and texts are empty; repeated rows are turns of their own. Turns without a
+    ``conv_id`` form one conversation, whose windows have none either. No rows, no
     windows; other columns are ignored.
     """
     stretch = max(budget - history, 1)
-    known = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
+    number = F.col("conv_id").cast("long")
+    known = turns.select(F.coalesce(number, F.lit(0)).alias("conv_id"), number.isNull().alias("unnamed"), F.col("turn").cast("long").alias("turn"), *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
     first, last = F.floor(F.col("before") / stretch), F.floor((F.col("before") + F.col("tokens") - 1) / stretch)
     placed = _numbered(known.withColumn("tokens", tokens(F.col("text")).cast("long"))).withColumn("window", first + last)
 
-    follows = Window.partitionBy("conv_id").orderBy("window")
-    spans = placed.groupBy("conv_id", "window").agg(F.min("before").alias("start"))
-    spans = spans.select("conv_id", "window", F.lead("window").over(follows).alias("next"), F.lead("start").over(follows).alias("next_start"))
+    follows = Window.partitionBy(*CONVERSATION).orderBy("window")
+    spans = placed.groupBy(*CONVERSATION, "window").agg(F.min("before").alias("start"))
+    spans = spans.select(*CONVERSATION, "window", F.lead("window").over(follows).alias("next"), F.lead("start").over(follows).alias("next_start"))
     is_system = (F.col("place") == 1) & (F.col("role") == "system")
     carried = (F.col("next_start") - F.col("before") <= history) & ~is_system
     uses = F.array_compact(F.array(F.struct(F.col("window"), F.lit(0).alias("again")), F.when(carried, F.struct(F.col("next").alias("window"), F.lit(1).alias("again")))))
-    own = placed.join(spans, ["conv_id", "window"]).select("conv_id", F.inline(uses), "place", "role", "text")
-    system = placed.filter(is_system).select("conv_id", F.col("window").alias("first"), "place", "role", "text")
-    kept = spans.select("conv_id", "window").join(system, "conv_id").filter("window > first").select("conv_id", "window", F.lit(1).alias("again"), "place", "role", "text")
+    own = placed.join(spans, [*CONVERSATION, "window"]).select(*CONVERSATION, F.inline(uses), "place", "role", "text")
+    system = placed.filter(is_system).select(*CONVERSATION, F.col("window").alias("first"), "place", "role", "text")
+    kept = spans.select(*CONVERSATION, "window").join(system, CONVERSATION).filter("window > first").select(*CONVERSATION, "window", F.lit(1).alias("again"), "place", "role", "text")
 
     head, body = F.concat(F.lit(START), escape(F.col("role")), F.lit(TEXT)), escape(F.col("text"))
     written = own.unionByName(kept).select(
-        "conv_id", "window", "place", "again", F.concat(head, body, F.lit(END)).alias("piece"), F.length(head).alias("head"), F.length(body).alias("body"), ((F.col("again") == 0) & (F.col("role") == "assistant")).alias("target")
+        *CONVERSATION, "window", "place", "again", F.concat(head, body, F.lit(END)).alias("piece"), F.length(head).alias("head"), F.length(body).alias("body"), ((F.col("again") == 0) & (F.col("role") == "assistant")).alias("target")
     )
-    so_far = Window.partitionBy("conv_id", "window").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*CONVERSATION, "window").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     written = written.withColumn("at", F.coalesce(F.sum(F.length("piece")).over(so_far), F.lit(0)))
     turn = F.struct("place", "piece", "target", (F.col("at") + F.col("head")).alias("start"), F.col("body").cast("long").alias("length"))
-    joined = written.groupBy("conv_id", "window").agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.sum("again").alias("repeated"))
+    joined = written.groupBy(*CONVERSATION, "window").agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.sum("again").alias("repeated"))
     targets = F.transform(F.filter("turns", lambda t: t["target"]), lambda t: F.struct(t["start"].alias("start"), t["length"].alias("length")))
-    return joined.select("conv_id", "window", F.array_join("turns.piece", "").alias("text"), targets.alias("loss"), "repeated")
+    return joined.select(F.when(~F.col("unnamed"), F.col("conv_id")).alias("conv_id"), "window", F.array_join("turns.piece", "").alias("text"), targets.alias("loss"), "repeated")
 
 
 def read_back(formatted: DataFrame) -> DataFrame:

@@ -48,10 +48,12 @@ def test_chat_windows_read_back(spark):
     for conv in range(12):
         roles = ["system"] * (conv % 2) + ["user", "assistant"] * 30
         rows += [(conv, i, role, rng.choice([*texts, None])) for i, role in enumerate(roles)]
+    rows += [(None, i, role, f"turn {i} " * 30) for i, role in enumerate(["system"] + ["user", "assistant"] * 20)]
     rows += [(50, None, None, "a"), (50, 1, "assistant", "b"), (50, 1, "assistant", "b")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     written = chat.windows(turns, budget=400, history=80).cache()
     read = {r.conv_id: r for r in chat.read_back(written).collect()}
+    assert read.keys() == {x[0] for x in rows}
     for conv, r in read.items():
         own = sorted((x for x in rows if x[0] == conv), key=lambda x: -1 if x[1] is None else x[1])
         assert [tuple(t) for t in r.turns] == [(x[2] or "", x[3] or "") for x in own]
