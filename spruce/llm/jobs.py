@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spruce.llm import chat, decontaminate, extract, hosts, packing, repeats, simhash, tokenfile, topk, toxicity
+from spruce.llm import bytepairs, chat, decontaminate, extract, hosts, packing, repeats, runs, simhash, tokenfile, topk, toxicity
 from spruce.session import materialize, scratch_path
 
 #: Which hosts and paths of the corpus are wanted.
@@ -104,3 +104,31 @@ def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents, and a checksum of what is left."""
     found = repeats.remove_repeats(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def byte_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document with a byte-level vocabulary and decode the ids:
+    their number, and checksums of the ids and of the decoded text."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    read = bytepairs.decode(bytepairs.encode(_table(spark, tables_dir, "documents"), ranks), ranks)
+    count = (F.octet_length("ids") / 4).cast("long")
+    return read.select("doc_id", count.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How often the words of each document repeat themselves in a row, the longest
+    such run, and checksums of all runs and of the text without the repeats."""
+    found = runs.collapse_runs(docs)
+    order = F.transform("runs", lambda r: F.struct((-r["length"]).alias("shorter"), r["start"], r["period"], r["length"]))
+    longest = found.withColumn("longest", F.array_min(order))
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    return longest.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
