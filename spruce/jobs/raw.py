@@ -10,10 +10,12 @@ from pyspark.sql import types as T
 from spruce.functions.dates import utc_date
 from spruce.jobs.common import CURRENT_SQL, RAW_SQL, raw_accidents
 from spruce.operators import profile
-from spruce.operators.dedup import merge_latest
+from spruce.operators.dedup import latest_per_key
+from spruce.operators.history import version_history
 from spruce.operators.validate import validate_accidents
-from spruce.session import materialize
+from spruce.session import materialize, scratch_path
 from spruce.sources.accidents import ACCIDENT_COLUMNS, ACCIDENT_FIELDS, ARRIVAL, KEY, read_delivered, table_path
+from spruce.sources.batches import add_batch, read_batches
 
 NUMERIC_COLUMNS = [
     "location_easting_osgr",
@@ -45,19 +47,45 @@ READ_RAW_ACCIDENTS_SQL = f"WITH {RAW_SQL} SELECT * FROM raw"
 def upsert_latest_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed table of current records: per accident, its latest delivery.
 
-    The deliveries of each arrival year are merged into the stored table in
-    turn, as they would arrive."""
+    The deliveries of each arrival year are added to the stored table in turn, as
+    they would arrive. Each batch is reduced to its latest rows and written by
+    itself, so it costs the same however much is stored."""
     raw = raw_accidents(spark, tables_dir)
-    arrived = F.year("received_at")
-    stored = raw.limit(0)
+    path, arrived = scratch_path(spark, "current"), F.year(utc_date(F.col("received_at")))
     for year in sorted(r[0] for r in raw.select(arrived).distinct().collect()):
-        stored = materialize(merge_latest(stored, raw.filter(arrived == year), KEY, ARRIVAL), "current")
-    return stored
+        add_batch(latest_per_key(raw.filter(arrived == year), KEY, ARRIVAL), path, str(year))
+    return latest_per_key(read_batches(spark, path, raw.schema), KEY, ARRIVAL)
 
 
 UPSERT_LATEST_ACCIDENTS_SQL = f"WITH {CURRENT_SQL} SELECT * FROM cur"
 
 
+def accident_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each accident record and when it was valid, so that a
+    report can be made again as of any time."""
+    return version_history(raw_accidents(spark, tables_dir), KEY, ARRIVAL)
+
+
+_VALUES = [c for c in ACCIDENT_COLUMNS if c not in (KEY, ARRIVAL)]
+_RECORD = ", ".join(_VALUES)
+_CHANGES = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM before.{c} THEN '{c}' END" for c in _VALUES)
+
+ACCIDENT_VERSION_HISTORY_SQL = f"""WITH {RAW_SQL},
+deliveries AS (
+  SELECT DISTINCT ON (accident_index, received_at) accident_index, received_at, {_RECORD},
+    {{{", ".join(f"'{c}': {c}" for c in _VALUES)}}} AS record
+  FROM raw),
+ordered AS (
+  SELECT *, lag(record) OVER w AS before, row_number() OVER w AS place
+  FROM deliveries WINDOW w AS (PARTITION BY accident_index ORDER BY received_at)),
+versions AS (
+  SELECT *, CASE WHEN place > 1 THEN concat_ws(',', {_CHANGES}) END AS changed FROM ordered)
+SELECT accident_index, CAST(row_number() OVER w AS INTEGER) AS version, received_at AS valid_from,
+  lead(received_at) OVER w AS valid_to, changed AS changed_columns, {_RECORD}
+FROM versions WHERE changed IS NULL OR changed <> ''
+WINDOW w AS (PARTITION BY accident_index ORDER BY received_at)"""
+
+
 def validate_raw_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined delivered rows with the rules they break. Both they and the
     valid rows, unchanged, are written for the steps that follow."""

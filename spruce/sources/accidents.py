@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spruce.functions.dates import parse_date
+from spruce.sources.sinks import CSV_TEXT_OPTIONS, read_csv
 
 # The accident feed as delivered: 37 columns; `date` arrives as DD/MM/YYYY text.
 ACCIDENT_FIELDS: list[tuple[str, T.DataType]] = [
@@ -84,3 +85,23 @@ def read_delivered(spark: SparkSession, path: str, fmt: str = "parquet", **optio
 def read_raw_accidents(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """Every delivered row, repeats included, typed by ``typed_accidents``."""
     return typed_accidents(read_delivered(spark, path, fmt, **options))
+
+
+# Arrival times in CSV files: UTC with microseconds, whatever the session's zone.
+CSV_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+
+
+def write_accident_csv(delivered: DataFrame, path: str) -> None:
+    """Write delivered rows as CSV files with a header, the form in which police
+    forces send them. Null is an empty field, empty text a quoted one."""
+    delivered.select(*ACCIDENT_COLUMNS).write.options(**CSV_TEXT_OPTIONS, **CSV_TIMES).csv(path)
+
+
+def read_accident_csv(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Every row of the CSV files in ``path``, typed by ``typed_accidents``.
+
+    Columns must stand in the declared order under their names. A field that
+    does not fit its type ends the read with an error, so that no value is lost
+    unseen. Files whose rows end differently need the option ``lineSep``."""
+    strict = {"mode": "FAILFAST", "enforceSchema": False}
+    return typed_accidents(read_csv(spark, path, DELIVERED_SCHEMA, **CSV_TIMES, **strict, **options))
