@@ -37,7 +37,7 @@ CROWD = 1_000
 #: what fits a core's cache.
 SHARD, MERGED = 1 << 16, 1 << 18
 #: Text bytes of a part, and text bytes whose digests are compared by one task.
-PART_BYTES, BUCKET_BYTES = 8_000_000, 32_000_000
+PART_BYTES, BUCKET_BYTES = 8_000_000, 8_000_000
 
 _MIX, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 

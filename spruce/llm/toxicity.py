@@ -29,7 +29,7 @@ DECAY = 0.6
 #: Letters that a triple spans at most.
 SPAN = 6
 #: Words whose response one Python worker remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
 
 _SPACED = re.compile(r"(?<!\S)\w(?: \w(?!\S)){3,}")
 
