@@ -12,7 +12,7 @@ import functools
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spruce.llm import decontaminate, packing, repeats, simhash, toxicity
@@ -22,16 +22,25 @@ from spruce.session import materialize
 TOXIC = 0.3
 
 
+def _given_id(docs: DataFrame) -> str:
+    """A column name that ``docs`` does not use yet."""
+    name = "given_id"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def _without(docs: DataFrame, reject: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``docs`` but for the rows that ``reject`` names by ``doc_id``. It gets them
-    with a number of their own there, and with their real id as ``given_id``.
+    with a number of their own there, and with their real id as ``_given_id``.
 
     The numbers are written with the rows, so they stay the same. Those of
     rejected rows are written too, so Spark knows their size and moves the texts
     only if they are many."""
-    rows = materialize(docs.withColumn("given_id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()), "rows")
+    given = _given_id(docs)
+    rows = materialize(docs.withColumn(given, F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()), "rows")
     rejected = materialize(reject(rows).select("doc_id").distinct(), "rejected")
-    return rows.join(rejected, "doc_id", "left_anti").withColumn("doc_id", F.col("given_id")).select(docs.columns)
+    return rows.join(rejected, "doc_id", "left_anti").withColumn("doc_id", F.col(given)).select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,7 +53,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     an id stays only if none has any. Of rows that share an id, one stays."""
 
     def others(rows: DataFrame) -> DataFrame:
-        ids = rows.select("doc_id", "given_id")
+        ids = rows.select("doc_id", F.col(_given_id(docs)).alias("given_id"))
         groups = simhash.near_duplicates(rows, shingle=3, distance=3).select("doc_id", "component_id").join(ids, "doc_id")
         first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("given_id").alias("unnamed"), "given_id", "doc_id")).alias("first")).select("first.*")
         unnamed = F.when(F.col("unnamed"), F.col("doc_id")).alias("unnamed")
@@ -53,13 +62,21 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     return _without(docs, others)
 
 
+def _whole_characters(text: Column) -> Column:
+    """``text`` without bytes that are no character. They turn into U+FFFD, so one
+    that the text holds itself is written in another way meanwhile."""
+    mark, broken = F.lit("\x01"), F.lit("\ufffd")
+    text = F.replace(F.replace(text, mark, F.lit("\x01a")), broken, F.lit("\x01b"))
+    text = F.replace(F.make_valid_utf8(text), broken, F.lit(""))
+    return F.replace(F.replace(text, F.lit("\x01b"), broken), F.lit("\x01a"), mark)
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Passages of earlier documents are cut from the text; every document
     stays. Cuts fall between bytes: what is left of a character goes too."""
     rest = [c for c in docs.columns if c not in ("text", "n_chars")]
     kept = repeats.remove_repeats(docs, rest).select("carried.*", F.col("kept").cast("string").alias("text"))
-    whole = F.replace(F.make_valid_utf8("text"), F.lit("�"), F.lit(""))
-    kept = kept.withColumn("text", F.when(F.is_valid_utf8("text"), F.col("text")).otherwise(whole))
+    kept = kept.withColumn("text", F.when(F.is_valid_utf8("text"), F.col("text")).otherwise(_whole_characters(F.col("text"))))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
