@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -36,7 +37,8 @@ _BESIDE = re.compile(
 )
 _REPLIES = re.compile(r"comments?(?:[_-](?:list|section|area|thread))?|disqus(?:[_-]thread)?")
 #: A block of such a name with more than this share of the page's text stays.
-_MOST, _MOST_REPLIES = 0.5, 0.9
+#: Replies never do, however many there are.
+_MOST, _MOST_REPLIES = 0.5, 1.0
 #: An open element that a new one of the same group ends.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -52,13 +54,15 @@ def _most(attributes: str) -> float:
 
 class _Node:
     """A block element: its characters outside links, and the tags below it;
-    ``size`` counts all characters, ``most`` is what ``_most`` gives."""
+    ``size`` counts all characters, ``most`` is what ``_most`` gives; ``inside`` tells
+    whether the element is an article or part of one."""
 
-    __slots__ = ("tag", "parent", "dropped", "most", "article", "own", "chars", "tags", "size", "total")
+    __slots__ = ("tag", "parent", "dropped", "most", "article", "inside", "own", "chars", "tags", "size", "total")
 
     def __init__(self, tag: str, parent: _Node | None, dropped: bool, most: float = 0.0):
         self.tag, self.parent, self.dropped, self.most = tag, parent, dropped, most
         self.article = tag in ("article", "main")
+        self.inside = self.article or (parent is not None and parent.inside)
         self.own = self.chars = self.tags = self.size = 0
         self.total = 0.0
 
@@ -77,6 +81,13 @@ def _read(html: str) -> tuple[list[_Node], list[tuple[_Node, str]]]:
     top = _Node("body", None, False)
     nodes, blocks, at, parts = [top], [], top, []
     position, link, hidden = 0, False, ""
+    still_open: Counter[str] = Counter()
+
+    def leave(last: _Node):
+        nonlocal at
+        while at is not last.parent:
+            still_open[at.tag] -= 1
+            at = at.parent
 
     def end_block():
         if parts:
@@ -101,23 +112,22 @@ def _read(html: str) -> tuple[list[_Node], list[tuple[_Node, str]]]:
             hidden = "" if found[1] and tag == hidden else hidden
         elif tag in _BLOCKS:
             if found[1]:
-                if any(n.tag == tag for n in at.path() if n.parent):
+                if still_open[tag]:
                     end_block()
-                    while at.tag != tag:
-                        at = at.parent
-                    at, link = at.parent or at, False
+                    leave(next(n for n in at.path() if n.tag == tag))
+                    link = False
                 continue
             end_block()
             for n in at.path():
                 if n.tag == "p" or n.tag in _ENDS.get(tag, ()):
-                    at = n.parent or n
+                    leave(n)
                 elif n.tag not in ("td", "th"):
                     break
             if tag in ("html", "body") or tag in _VOID:
                 continue
-            inside = any(n.tag in ("article", "main") for n in at.path())
-            dropped = at.dropped or tag in _DROPPED or (tag == "header" and not inside)
+            dropped = at.dropped or tag in _DROPPED or (tag == "header" and not at.inside)
             at = _Node(tag, at, dropped, _most(found[3]))
+            still_open[tag] += 1
             nodes.append(at)
         elif tag == "a":
             link = not found[1]
@@ -142,7 +152,7 @@ def _drop_named(nodes: list[_Node], blocks: list[tuple[_Node, str]]):
     for node in nodes[1:]:
         wrapper = node.article and node.most != _MOST_REPLIES
         if node.most and not wrapper:
-            judged = not nodes[0].article or any(n.tag in ("article", "main") for n in node.path())
+            judged = not nodes[0].article or node.inside
             wrapper = (judged or node.article) and node.size > node.most * nodes[0].size
         node.dropped |= node.parent.dropped or (node.most > 0 and not wrapper)
 
@@ -198,8 +208,11 @@ def main_text(html: str) -> str:
         kept = _enclosing(nodes, best, threshold)
         return "\n".join(text for node, text in blocks if not node.dropped and id(node) in kept)
     best = article
-    chosen = {id(n) for n in nodes if n is best or (n.parent is best.parent and n.tag == best.tag != "p" and n.density() >= threshold)}
-    return "\n".join(text for node, text in blocks if not node.dropped and any(id(n) in chosen for n in node.path()))
+    kept: set[int] = set()
+    for n in nodes:
+        if n is best or id(n.parent) in kept or (n.parent is best.parent and n.tag == best.tag != "p" and n.density() >= threshold):
+            kept.add(id(n))
+    return "\n".join(text for node, text in blocks if not node.dropped and id(node) in kept)
 
 
 def extract(pages: DataFrame) -> DataFrame:

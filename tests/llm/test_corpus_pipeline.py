@@ -4,6 +4,7 @@ import os
 import random
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 
 DOCS = "doc_id long, text string, lang string, n_chars long"
 
@@ -41,3 +42,30 @@ def test_benchmark_copies_without_an_id_go_alone(spark, scratch_dir):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(os.path.join(scratch_dir, "benchmark.parquet"))
     rows = [(None, item, "x"), (None, a, "x"), (3, item, "x"), (3, b, "x")]
     assert found(corpus_pipeline.drop_benchmark_copies(spark, documents(spark, rows), scratch_dir)) == sorted([(None, a, "x"), (3, b, "x")], key=repr)
+
+
+def test_columns_named_like_the_stages_own_stay(spark):
+    rows = documents(spark, [(7, sentence("a"), "x"), (9, sentence("a"), "y")]).withColumn("given_id", F.lit(5))
+    (row,) = corpus_pipeline.keep_one_of_each_group(spark, rows, "").collect()
+    assert row.doc_id == 7 and row.given_id == 5
+
+
+def test_only_cut_characters_are_removed(spark):
+    """Made-up bytes: a replacement character and marks of the text's own, and half a letter."""
+    rows = spark.createDataFrame([(b"a\xef\xbf\xbdb \x01b\x01a " + "é".encode()[1:] + b"z" + "日".encode()[:2],)], "text binary")
+    assert rows.select(corpus_pipeline._whole_characters(F.col("text").cast("string"))).first()[0] == "a�b \x01b\x01a z"
+
+
+def test_run_packs_every_document_that_stays(spark, tiny_dir):
+    pieces = corpus_pipeline.run(spark, tiny_dir).cache()
+    whole = pieces.groupBy("doc_id").agg(F.sum("length").alias("ids"), F.max("doc_tokens").alias("all"))
+    assert whole.count() > 50 and whole.filter("ids <> all").isEmpty()
+    full = pieces.groupBy("sequence_id").agg(F.sum("length").alias("ids"))
+    assert full.filter("ids > 1024").isEmpty()
+
+
+def test_run_on_empty_tables(spark, scratch_dir):
+    documents(spark, []).write.parquet(os.path.join(scratch_dir, "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(os.path.join(scratch_dir, "labels.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(os.path.join(scratch_dir, "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, scratch_dir).isEmpty()

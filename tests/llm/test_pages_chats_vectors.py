@@ -1,6 +1,7 @@
 """Pages, conversations and vectors against expected or brute-force results."""
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -26,6 +27,18 @@ def test_wrappers_stay_whatever_they_are_called():
     assert extract.main_text(f"<main>{text}{replies}</main>") == "Head\nThe text of the page, which is long enough."
 
 
+def test_replies_are_left_out_however_many_there_are():
+    replies = "<div class=comment-list>" + "<p>A reader's reply, made up for the test." * 30 + "</div>"
+    for page in (f"<article><p>One line.</article>{replies}", f"<div><p>One line.</div>{replies}", f"<main><p>One line.{replies}</main>"):
+        assert extract.main_text(page) == "One line."
+
+
+def test_deeply_nested_pages_take_no_longer_than_flat_ones():
+    started = time.process_time()
+    assert extract.main_text("<div>" * 50_000 + "<p>Deep</p>" + "</div>" * 50_000) == "Deep"
+    assert time.process_time() - started < 20
+
+
 def test_pages_without_an_article_element_keep_all_sections():
     long = "A long paragraph of the page that goes on for quite a while. " * 3
     menu = "<ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul>"
