@@ -30,17 +30,24 @@ def _given_id(docs: DataFrame) -> str:
     return name
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with their real id as ``_given_id`` and a ``doc_id`` that is a row's own.
+
+    Ids that name one row each are kept. Otherwise rows get numbers, which are
+    written with them, so that they stay the same."""
+    given = docs.withColumn(_given_id(docs), F.col("doc_id"))
+    if docs.groupBy("doc_id").count().filter("doc_id is null or count > 1").isEmpty():
+        return given
+    return materialize(given.withColumn("doc_id", F.monotonically_increasing_id()), "rows")
+
+
 def _without(docs: DataFrame, reject: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``docs`` but for the rows that ``reject`` names by ``doc_id``. It gets them
-    with a number of their own there, and with their real id as ``_given_id``.
-
-    The numbers are written with the rows, so they stay the same. Those of
-    rejected rows are written too, so Spark knows their size and moves the texts
-    only if they are many."""
-    given = _given_id(docs)
-    rows = materialize(docs.withColumn(given, F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()), "rows")
+    """``docs`` but for the rows that ``reject`` names by ``doc_id``, among rows as
+    ``_numbered`` gives them. The rejected ids are written, so Spark knows their
+    size and moves the texts only if they are many."""
+    rows = _numbered(docs)
     rejected = materialize(reject(rows).select("doc_id").distinct(), "rejected")
-    return rows.join(rejected, "doc_id", "left_anti").withColumn("doc_id", F.col(given)).select(docs.columns)
+    return rows.join(rejected, "doc_id", "left_anti").withColumn("doc_id", F.col(_given_id(docs))).select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
