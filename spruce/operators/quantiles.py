@@ -1,13 +1,8 @@
-"""Exact quantiles that scale.
+"""Exact quantiles in a fixed number of passes, for any number of columns and ranks.
 
-Spark's exact ``percentile`` keeps every distinct value of a column in one
-buffer, which is fine for bounded inputs and fails for billions of values.
-``exact_quantiles`` uses it only while the number of non-null values is
-bounded. Beyond that it selects the needed order statistics exactly in
-passes: ``percentile_approx`` brackets each target rank within a narrow value
-window, one scan counts the values below each window, and the distinct values
-inside the windows (few, by the approximation bound) are counted and read.
-A window that is still too wide is refined the same way.
+Values are reduced to distinct ones with their counts before the shuffle, and
+sorted into ranges. The size of each range tells which one holds a rank; only
+those ranges are read again, and only the values asked for reach the driver.
 
 Quantiles are linearly interpolated between the order statistics at
 positions ``p (n - 1)`` (0-based), as numpy, pandas and Spark's
@@ -19,95 +14,44 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Non-null values a column may have for the single-pass exact percentile.
-EXACT_MAX_VALUES = 5_000_000
-# Accuracy of the bracketing approximate percentile (rank error n / accuracy).
-BRACKET_ACCURACY = 10_000
-# Distinct values a bracket window may hold before it is refined again.
-WINDOW_MAX_VALUES = 200_000
-
-
-def _positions(n: int, probs: Sequence[float]) -> list[tuple[int, int, float]]:
-    out = []
-    for p in probs:
-        pos = p * (n - 1)
-        lo = math.floor(pos)
-        hi = min(lo + 1, n - 1) if pos > lo else lo
-        out.append((lo, hi, pos - lo))
-    return out
-
-
-def _select_ranks(values: DataFrame, ranks: list[int], n: int, depth: int = 0) -> dict[int, float]:
-    """Exact order statistics (0-based ranks) of column ``x`` of ``values``,
-    which holds ``n`` non-null doubles."""
-    x = F.col("x")
-    eps = 3.0 / BRACKET_ACCURACY
-    q_lo = [max(0.0, r / max(n - 1, 1) - eps) for r in ranks]
-    q_hi = [min(1.0, r / max(n - 1, 1) + eps) for r in ranks]
-    row = values.agg(
-        F.percentile_approx(x, q_lo, BRACKET_ACCURACY).alias("lo"),
-        F.percentile_approx(x, q_hi, BRACKET_ACCURACY).alias("hi"),
-        F.min(x).alias("mn"),
-        F.max(x).alias("mx"),
-    ).first()
-    lo, hi = list(row["lo"]), list(row["hi"])
-    counts = values.agg(
-        *[F.count_if(x < F.lit(lo[i])).alias(f"b{i}") for i in range(len(ranks))],
-        *[F.count_if((x >= F.lit(lo[i])) & (x <= F.lit(hi[i]))).alias(f"w{i}") for i in range(len(ranks))],
-    ).first()
-    result: dict[int, float] = {}
-    for i, r in enumerate(ranks):
-        below, inside = counts[f"b{i}"], counts[f"w{i}"]
-        if not (below <= r < below + inside):
-            # The bracket missed (it should not); fall back to the whole range.
-            lo[i], hi[i], below = row["mn"], row["mx"], 0
-        window = values.where((x >= F.lit(lo[i])) & (x <= F.lit(hi[i])))
-        distinct = window.groupBy("x").count()
-        rows = distinct.limit(WINDOW_MAX_VALUES + 1).collect()
-        if len(rows) <= WINDOW_MAX_VALUES or depth >= 3:
-            if len(rows) > WINDOW_MAX_VALUES:
-                rows = distinct.collect()
-            acc = below
-            for v, c in sorted((rr[0], rr[1]) for rr in rows):
-                acc += c
-                if r < acc:
-                    result[r] = v
-                    break
-        else:
-            inner = window.count()
-            result[r] = _select_ranks(window, [r - below], inner, depth + 1)[r - below]
-    return result
-
-
-def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], probs: Sequence[float], max_exact: int = EXACT_MAX_VALUES
-) -> dict[str, list[float | None]]:
+from spruce.session import materialize
+
+
+def _order_statistics(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> tuple[dict[int, int], dict[tuple[int, int], float]]:
+    """The number of values of each column (by its place), and the value at each
+    rank that ``probs`` need, by column and rank."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("column"), F.col(f"`{c}`").cast("double").alias("x")) for i, c in enumerate(columns)]))
+    counted = df.select(pairs.alias("p")).select("p.*").filter("x is not null").groupBy("column", "x").agg(F.count(F.lit(1)).alias("n"))
+    ranges = materialize(counted.repartitionByRange("column", "x").withColumn("range", F.spark_partition_id()), "values")
+    totals: dict[int, int] = {}
+    starts = []
+    for row in sorted(ranges.groupBy("column", "range").agg(F.sum("n").alias("n")).collect()):
+        starts.append((row["column"], row["range"], totals.get(row["column"], 0), row["n"]))
+        totals[row["column"]] = totals.get(row["column"], 0) + row["n"]
+    ranks = {(c, r) for c, n in totals.items() for p in probs for r in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))}
+    wanted = [(c, part, r, r - start) for c, part, start, n in starts for own, r in ranks if own == c and start <= r < start + n]
+    if not wanted:
+        return totals, {}
+    wanted = df.sparkSession.createDataFrame(wanted, "column int, range int, rank long, place long")
+    upto = F.sum("n").over(Window.partitionBy("column", "range").orderBy("x"))
+    read = ranges.join(F.broadcast(wanted.select("column", "range").distinct()), ["column", "range"], "left_semi").withColumn("upto", upto)
+    found = read.join(F.broadcast(wanted), ["column", "range"]).filter((F.col("place") < F.col("upto")) & (F.col("place") >= F.col("upto") - F.col("n")))
+    return totals, {(r["column"], r["rank"]): r["x"] for r in found.collect()}
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
     """Linearly interpolated quantiles of each column's non-null values.
 
-    Returns ``{column: [value per prob]}``; a column without values gives
-    nulls. Small inputs take one aggregate; large ones the pass-wise exact
-    selection described in the module docstring.
-    """
-    probs = list(probs)
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
+    Returns ``{column: [value per prob]}``; a column without values gives nulls."""
+    totals, values = _order_statistics(df, columns, probs)
     out: dict[str, list[float | None]] = {}
-    small = [c for c in columns if counts[c] <= max_exact]
-    if small:
-        row = df.agg(
-            *[F.percentile(F.col(c).cast("double"), probs).alias(c) for c in small]
-        ).first()
-        for c in small:
-            vals = row[c]
-            out[c] = [None] * len(probs) if vals is None else [float(v) for v in vals]
-    for c in columns:
-        if c in out:
-            continue
-        n = counts[c]
-        values = df.select(F.col(c).cast("double").alias("x")).where(F.col("x").isNotNull())
-        pos = _positions(n, probs)
-        stats = _select_ranks(values, sorted({r for lo, hi, _ in pos for r in (lo, hi)}), n)
-        out[c] = [stats[lo] + f * (stats[hi] - stats[lo]) for lo, hi, f in pos]
+    for i, c in enumerate(columns):
+        out[c] = [None] * len(probs)
+        for j, p in enumerate(probs if i in totals else ()):
+            position = p * (totals[i] - 1)
+            low, high = values[i, math.floor(position)], values[i, math.ceil(position)]
+            out[c][j] = low if low == high else low + (position - math.floor(position)) * (high - low)
     return out

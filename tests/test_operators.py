@@ -128,14 +128,19 @@ def test_quantile_bins_match_numpy(spark):
     assert np.allclose(edges, expected)
 
 
-def test_exact_quantiles_large_path(spark, monkeypatch):
+def test_exact_quantiles_of_several_columns(spark):
+    """A value that a third of the rows share, nulls, an empty column, and many ranks."""
     rng = np.random.default_rng(3)
-    vals = np.concatenate([rng.integers(0, 50, 3000), rng.normal(size=2000)])
-    df = spark.createDataFrame([(float(v),) for v in vals], "x double").repartition(4)
-    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    monkeypatch.setattr(quantiles, "WINDOW_MAX_VALUES", 50)
-    got = quantiles.exact_quantiles(df, ["x"], probs, max_exact=10)["x"]
-    assert np.allclose(got, np.quantile(vals, probs))
+    x, y = rng.normal(size=3000), rng.integers(0, 40, 3000).astype(float)
+    x[::3] = 0.25
+    rows = [(float(a), int(b) if b else None, None) for a, b in zip(x, y)]
+    df = spark.createDataFrame(rows, "`a b` double, y int, none double").repartition(7)
+    probs = [i / 100 for i in range(101)] + [0.3333, 0.99999]
+    got = quantiles.exact_quantiles(df, ["a b", "y", "none"], probs)
+    assert np.allclose(got["a b"], np.quantile(x, probs), rtol=1e-12)
+    assert np.allclose(got["y"], np.quantile(y[y > 0], probs), rtol=1e-12)
+    assert got["none"] == [None] * len(probs)
+    assert quantiles.exact_quantiles(df.limit(0), ["y"], [0.5]) == {"y": [None]}
 
 
 def test_date_and_text_functions(spark):
