@@ -27,8 +27,10 @@ from spruce.llm.batches import slices
 #: How a text is split before it is encoded; no token crosses the border of two matches.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Distinct words that one Python worker remembers, and the length of the longest of them.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 200_000, 64
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 600_000, 64
 REMEMBERED_PAIRS = 300_000
+#: Texts whose new words are worked out together.
+ROWS = 1_000
 #: Letters and digits that Unicode added after version 16, by which the vocabularies' own
 #: library splits texts: they count as other characters (code points, first-last).
 LATER_LETTERS_AND_DIGITS = """
@@ -168,7 +170,8 @@ class ByteEncoder(dict):
         if word[1:].isalpha() and word.isascii() and (word[0] == " " or word[0].isalpha()):
             pieces = [word]
         else:
-            pieces = [word[m.start() : m.end()] for m in self.split(_LATER.sub(_UNASSIGNED, word))]
+            shown = word if word.isascii() else _LATER.sub(_UNASSIGNED, word)
+            pieces = [word[m.start() : m.end()] for m in self.split(shown)]
         ids = self._piece(word) if len(pieces) == 1 else b"".join([self[p] if len(p) > 1 else self._piece(p) for p in pieces])
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_WORDS:
@@ -231,7 +234,7 @@ def _rows(rows: DataFrame, columns: list[Column], schema: str, convert: Callable
     names = StructType.fromDDL(schema).names
 
     def run(batches) -> Iterator[pa.RecordBatch]:
-        for doc_ids, *values in slices(batches):
+        for doc_ids, *values in slices(batches, ROWS):
             yield pa.record_batch([pa.array(doc_ids, pa.int64()), *map(pa.array, convert(*values))], names)
 
     return rows.select(F.col("doc_id").cast("long"), *columns).mapInArrow(run, schema)
