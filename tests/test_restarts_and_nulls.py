@@ -4,13 +4,15 @@ that reach the feed out of order."""
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from spruce.operators.binning import equal_width_bin, labelled
 from spruce.operators.dedup import drop_duplicates, find_duplicates
 from spruce.operators.small import local_table
 from spruce.operators.stats import histogram
-from spruce.sources.sinks import Output, read_csv, write_csv, write_once, write_parquet
+from spruce.plans import etl
+from spruce.sources.sinks import Output, complete_together, read_csv, write_csv, write_once, write_parquet
 from spruce.streaming import ingest
 
 
@@ -79,3 +81,15 @@ def test_late_files_are_ingested_whole(spark, tiny_dir, scratch_dir):
         late.coalesce(1).write.mode("append").parquet(source)
         ingest.start_ingest(spark, source, target, checkpoint).awaitTermination()
     assert ingest.read_ingested(spark, target).count() == feed.dropDuplicates(["accident_index", "received_at"]).count()
+
+
+def test_stage_outputs_of_two_runs_are_written_again(spark, scratch_dir):
+    """Each is complete, but a stop between them left the lookup of another run."""
+    paths = etl.RunPaths(scratch_dir)
+    for run, names in (("first", ("enriched",)), ("second", ("enriched_lookup",))):
+        for name in names:
+            spark.range(3).write.parquet(paths.path(name))
+            spark.sql(f"select '{run}' as run").write.parquet(paths.path(name) + ".run")
+    assert not complete_together(spark, [paths.path("enriched"), paths.path("enriched_lookup")])
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):  # it goes on to read the features
+        etl.augment_dataset(spark, spark.range(1), paths)
