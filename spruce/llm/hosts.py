@@ -42,41 +42,36 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def host_edges(pages: DataFrame) -> DataFrame:
-    """``(source, target, links)`` between the hosts of ``pages(host, html)``.
-
-    Pages link to the hosts their html names. A host and the domain it belongs
-    to link to each other once, which ties the subdomains of one site together.
-    """
+    """``(source, target, links)`` between the hosts of ``pages(host, html)``:
+    how often pages of one host link to another. Hosts of one domain are tied
+    only by their links, as a domain may be a suffix that strangers share."""
     links = pages.select(F.col("host").alias("source"), F.explode(F.regexp_extract_all("html", F.lit(_LINK), 1)).alias("target"))
     links = links.select("source", _lower(F.col("target")).alias("target"))
-    hosts = pages.select("host").union(links.select("target")).distinct()
-    parent = F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1)
-    family = hosts.select("host", parent.alias("parent")).filter("parent <> ''")
-    both = family.select("host", "parent").union(family.select("parent", "host"))
-    return links.union(both).filter("source <> '' and source <> target").groupBy("source", "target").agg(F.count("*").alias("links"))
+    return links.filter("source <> '' and source <> target").groupBy("source", "target").agg(F.count("*").alias("links"))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, rounds: int = 12, follow: float = 0.85) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, follow: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Personalised PageRank of trust and distrust: ``(kind, host, rank)``.
 
     ``seeds(kind, host, weight)`` start both. Trust follows links; distrust runs
-    against them, from a blocked host to those that link to it. Ranks reach a
-    host as partial sums, and every few rounds are written out, which keeps
-    the plan short."""
+    against them, from a blocked host to those that link to it. What a host
+    received in one step is passed on in the next, until all that still moves is
+    less than ``tolerance`` of the whole. Every few steps are written out, which
+    keeps the plan short."""
     ways = [("trust", "source", "target"), ("distrust", "target", "source")]
     steps = functools.reduce(DataFrame.union, (edges.select(F.lit(k).alias("kind"), F.col(a).alias("host"), F.col(b).alias("next"), "links") for k, a, b in ways))
     shares = steps.join(steps.groupBy("kind", "host").agg(F.sum("links").alias("all")), ["kind", "host"])
     shares = materialize(shares.select("kind", "host", "next", (F.lit(follow) * F.col("links") / F.col("all")).alias("share")), "shares")
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
-    start = materialize(seeds.join(total, "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("rank")), "seeds")
-    back = start.select("kind", "host", ((1 - F.lit(follow)) * F.col("rank")).alias("rank"))
-    ranks = start
-    for i in range(rounds):
-        moved = shares.join(ranks, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("share") * F.col("rank")).alias("rank"))
-        ranks = moved.union(back).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if i % 4 == 3:
-            ranks = materialize(ranks, "ranks")
-    return ranks
+    begin = (1 - F.lit(follow)) * F.col("weight") / F.col("total")
+    ranks = materialize(seeds.join(total, "kind").select("kind", "host", begin.alias("rank"), begin.alias("moving")), "seeds")
+    while (ranks.agg(F.sum("moving")).first()[0] or 0) >= tolerance:
+        for _ in range(4):
+            moved = shares.join(ranks.filter("moving > 0"), ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("share") * F.col("moving")).alias("moving"))
+            both = moved.select("kind", "host", F.col("moving").alias("rank"), "moving").union(ranks.select("kind", "host", "rank", F.lit(0.0)))
+            ranks = both.groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("moving").alias("moving"))
+        ranks = materialize(ranks, "ranks")
+    return ranks.drop("moving")
 
 
 def judge(pages: DataFrame, rules: list[Rule], threshold: float = 1.0) -> DataFrame:
