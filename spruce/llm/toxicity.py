@@ -36,9 +36,11 @@ _SPACED = re.compile(r"(?<!\S)\w(?: \w(?!\S)){3,}")
 
 @functools.cache
 def _letters() -> np.ndarray:
-    """Number of the base letter of each character below U+0250; 26 if none."""
-    bases = [unicodedata.normalize("NFD", chr(i))[0] for i in range(0x250)]
-    return np.array([ord(b) - 97 if "a" <= b <= "z" else 26 for b in map(str.lower, bases)] + [26], "i4")
+    """Number of the base letter of each character below U+30000; 26 if none.
+    Letters of other scripts than Latin share the 26 numbers."""
+    latin = [unicodedata.normalize("NFD", chr(i))[0].lower() for i in range(0x250)]
+    numbers = [ord(b) - 97 if "a" <= b <= "z" else 26 for b in latin]
+    return np.array(numbers + [i % 26 if chr(i).isalpha() else 26 for i in range(0x250, 0x30000)] + [26], "i4")
 
 
 #: Places of a triple's second and third letter after its first.
@@ -50,7 +52,7 @@ def _triples(words: list[str]):
     ``_STEPS`` the triple numbers at every place, their validity and weight."""
     gap = " " * SPAN
     known = np.frombuffer((gap.join(words) + gap).encode("utf-32-le", "surrogatepass"), "<u4")
-    letters = _letters()[np.minimum(known, 0x250)]
+    letters = _letters()[np.minimum(known, 0x30000)]
     inside, n = letters < 26, len(letters) - SPAN
     lengths = np.fromiter(map(len, words), "i8", len(words)) + SPAN
 
@@ -142,6 +144,8 @@ def fit(texts: list[tuple[str, int]], share: float, landmarks: int = 160, seed:
         return (toxic[word] / sizes[0] - clean[word] / sizes[1]) / (toxic[word] + clean[word] + 1) ** 0.5
 
     chosen = sorted((w for w in toxic if len(w) > 2), key=lambda w: (-excess(w), w))[:landmarks]
+    if not chosen:  # no toxic text has a word to learn from
+        return Model(np.zeros(27**3), 0.0, np.array([np.log(share / (1 - share)), 0, 0]))
     basis = np.zeros((len(chosen), 27**3))
     for i, word in enumerate(chosen):
         numbers, valid, weights = zip(*_triples([word])[1], strict=True)
