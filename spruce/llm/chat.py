@@ -31,29 +31,41 @@ def token_estimate(text: Column) -> Column:
 
 
 def _numbered(turns: DataFrame) -> DataFrame:
-    """Turns with their ``place`` in the conversation and the tokens ``before``
-    them. Runs of turn numbers are summed first, so the work on one very long
-    conversation is spread over its runs."""
+    """Turns with their ``place`` in the conversation, the tokens ``before`` them
+    and the long turns ``longs`` before them. A system turn in the first place
+    counts for neither; its tokens are in ``system``, and ``next_long`` tells
+    whether a long turn follows. Runs of turn numbers are summed first, so the
+    work on one very long conversation is spread over its runs."""
     order = ["turn", "role", "text"]
     runs = turns.withColumn("run", F.floor(F.coalesce("turn", F.lit(-RUN_TURNS)) / RUN_TURNS))
-    earlier = Window.partitionBy(*CONVERSATION).orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    sums = runs.groupBy(*CONVERSATION, "run").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("turns"))
-    sums = sums.select(*CONVERSATION, "run", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"run_{c}") for c in ("tokens", "turns")])
+    by_run = Window.partitionBy(*CONVERSATION).orderBy("run")
+    sums = runs.groupBy(*CONVERSATION, "run").agg(
+        F.sum("tokens").alias("tokens"), F.sum("long").alias("long"), F.count("*").alias("turns"), F.min(F.struct(*order, "tokens", "long")).alias("head")
+    )
+    earlier = by_run.rowsBetween(Window.unboundedPreceding, -1)
+    system = [F.coalesce(F.first(F.when(F.col("head.role") == "system", F.col(f"head.{c}"))).over(by_run), F.lit(0)).alias(a) for c, a in (("tokens", "system"), ("long", "system_long"))]
+    sums = sums.select(*CONVERSATION, "run", *system, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"run_{c}") for c in ("tokens", "long", "turns")])
     inside = Window.partitionBy(*CONVERSATION, "run").orderBy(*order)
-    before = F.coalesce(F.sum("tokens").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    before = [F.coalesce(F.sum(c).over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + F.col(f"run_{c}") for c in ("tokens", "long")]
     return runs.join(sums, [*CONVERSATION, "run"]).select(
-        *CONVERSATION, "role", "text", "tokens", (F.col("run_turns") + F.row_number().over(inside)).alias("place"), (F.col("run_tokens") + before).alias("before")
+        *CONVERSATION, "role", "text", "tokens", "long", "system",
+        (F.col("run_turns") + F.row_number().over(inside)).alias("place"),
+        (before[0] - F.col("system")).alias("before"),
+        (before[1] - F.col("system_long")).alias("longs"),
+        F.coalesce(F.lead("long").over(inside), F.lit(0)).alias("next_long"),
     )
 
 
 def windows(turns: DataFrame, budget: int = 2048, history: int = 256, tokens=token_estimate) -> DataFrame:
-    """Conversations cut into windows of about ``budget`` tokens between turns.
+    """Conversations cut into windows of at most ``budget`` tokens between turns.
 
     Returns ``(conv_id, window, text, loss, repeated)``. Prefix sums of the
-    turns' tokens place each turn in a window; a turn that crosses the edge
-    of a stretch, or is longer than one, stands alone. Later windows repeat the
+    turns' tokens place each turn in the stretch in which it begins; a turn of
+    over a quarter of the budget stands alone. Later windows repeat the
     system turn (a first turn of role ``system``) and as many of the window
-    before's last turns as fit ``history`` tokens; ``repeated`` counts them.
+    before's last turns as fit ``history`` tokens and the budget; ``repeated``
+    counts them. Turns are never cut, so a window exceeds the budget where one new
+    turn and the system turn do so together; it then repeats no other turn.
     ``loss`` lists ``(start, length)`` in ``text`` of the assistant texts that
     are not repeated, so each is a target once.
 
@@ -62,18 +74,22 @@ def windows(turns: DataFrame, budget: int = 2048, history: int = 256, tokens=tok
     ``conv_id`` form one conversation, whose windows have none either. No rows, no
     windows; other columns are ignored.
     """
-    stretch = max(budget - history, 1)
+    short = budget // 4
     number = F.col("conv_id").cast("long")
     known = turns.select(F.coalesce(number, F.lit(0)).alias("conv_id"), number.isNull().alias("unnamed"), F.col("turn").cast("long").alias("turn"), *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
-    first, last = F.floor(F.col("before") / stretch), F.floor((F.col("before") + F.col("tokens") - 1) / stretch)
-    placed = _numbered(known.withColumn("tokens", tokens(F.col("text")).cast("long"))).withColumn("window", first + last)
+    known = known.withColumn("tokens", tokens(F.col("text")).cast("long")).withColumn("long", (F.col("tokens") > short).cast("long"))
+    is_system = (F.col("place") == 1) & (F.col("role") == "system")
+    stretch = F.greatest(F.lit(budget - history - short) - F.col("system"), F.lit(1))
+    # Each long turn moves the number on twice: once for itself, once for what follows.
+    window = F.when(is_system, F.col("next_long")).otherwise(F.floor(F.col("before") / stretch) + 2 * F.col("longs") + F.col("long"))
+    placed = _numbered(known).withColumn("window", window)
 
     follows = Window.partitionBy(*CONVERSATION).orderBy("window")
-    spans = placed.groupBy(*CONVERSATION, "window").agg(F.min("before").alias("start"))
-    spans = spans.select(*CONVERSATION, "window", F.lead("window").over(follows).alias("next"), F.lead("start").over(follows).alias("next_start"))
-    is_system = (F.col("place") == 1) & (F.col("role") == "system")
-    carried = (F.col("next_start") - F.col("before") <= history) & ~is_system
-    uses = F.array_compact(F.array(F.struct(F.col("window"), F.lit(0).alias("again")), F.when(carried, F.struct(F.col("next").alias("window"), F.lit(1).alias("again")))))
+    room = budget - F.max("system") - F.coalesce(F.sum(F.when(~is_system, F.col("tokens"))), F.lit(0))
+    spans = placed.groupBy(*CONVERSATION, "window").agg((F.min("before") - F.least(F.lit(history), room)).alias("repeats_from"))
+    spans = spans.select(*CONVERSATION, "window", *[F.lead(c).over(follows).alias(f"next_{c}") for c in ("window", "repeats_from")])
+    carried = (F.col("before") >= F.col("next_repeats_from")) & ~is_system
+    uses = F.array_compact(F.array(F.struct(F.col("window"), F.lit(0).alias("again")), F.when(carried, F.struct(F.col("next_window").alias("window"), F.lit(1).alias("again")))))
     own = placed.join(spans, [*CONVERSATION, "window"]).select(*CONVERSATION, F.inline(uses), "place", "role", "text")
     system = placed.filter(is_system).select(*CONVERSATION, F.col("window").alias("first"), "place", "role", "text")
     kept = spans.select(*CONVERSATION, "window").join(system, CONVERSATION).filter("window > first").select(*CONVERSATION, "window", F.lit(1).alias("again"), "place", "role", "text")
