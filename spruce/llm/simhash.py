@@ -147,10 +147,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     Documents whose fingerprints differ in at most ``distance`` bits are
     linked; ``component_id`` is the smallest ``doc_id`` that links reach. Null
     and empty texts share the fingerprint 0. Equal fingerprints are merged
-    before the search, so copies cost one row however many there are.
+    before the search, so copies cost one row however many there are. Rows without
+    a ``doc_id`` join the class of their fingerprint but link no others; it is
+    null if no row with an id has that fingerprint.
     """
     marked = materialize(fingerprints(docs, shingle), "fingerprints")
     points = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "points")
-    reached = points.join(components(links(points, distance)), "node", "left")
+    reached = points.join(components(links(points.filter("node is not null"), distance)), "node", "left")
     classes = reached.select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -21,6 +21,8 @@ from spruce.session import materialize
 LONGEST = 20
 #: Ids between two checkpoints, and ids after which a block is closed.
 STRIDE, BLOCK_IDS = 128, 1 << 17
+#: Stands for a missing ``doc_id`` in the file.
+NO_ID = -(1 << 63)
 
 _BLOCK = "part int, before long, n long, doc_ids binary, lengths binary, offsets binary, bits binary"
 
@@ -112,6 +114,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
     """Write the ids of all ``docs`` as a token file at ``path``.
 
     Each document gives its ids and then ``end_id``; a null text is empty.
+    Documents without a ``doc_id`` come first and are read back without one.
     Documents are encoded once; their ids wait in the shared checkpoint folder
     while the code is made from the global counts, and are then range
     partitioned by ``doc_id``.
@@ -133,7 +136,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
         ids = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(ids), pa.array(counts[ids])], ["id", "n"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), F.coalesce("text", F.lit("")))
     encoded = materialize(texts.mapInArrow(ids_of, "doc_id long, ids binary"), "ids")
     totals = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).orderBy("id").toArrow()
     lengths = code_lengths(totals["n"].to_numpy())
@@ -202,7 +205,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             for i in range(0, len(sizes), 256):
                 each = [ids[a - n : a].astype("<u4").tobytes() for a, n in zip(ends[i : i + 256], sizes[i : i + 256], strict=True)]
                 known = np.frombuffer(doc_ids[0], "i8")[i : i + 256]
-                columns = [pa.array(known), pa.array(starts[i : i + 256]), pa.array(sizes[i : i + 256]), pa.array(each, pa.binary())]
+                columns = [pa.array(known, mask=known == NO_ID), pa.array(starts[i : i + 256]), pa.array(sizes[i : i + 256]), pa.array(each, pa.binary())]
                 yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
     return stored.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")

@@ -60,12 +60,12 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     each row of ``queries(query_id, vector)`` with all of
     ``vectors(vec_id, vector)`` but the one with the query's own id.
 
-    Vectors hold integers; null ones take no part, and shorter ones count as
-    ending in zeros. Ties go to the smaller ``vec_id``; fewer than ``k``
+    Vectors hold integers; null ones and rows without an id take no part, and
+    shorter ones count as ending in zeros. Ties go to the smaller ``vec_id``; fewer than ``k``
     candidates are all returned. Queries meet vectors in blocks of fixed size;
     each block keeps ``k`` results of a query, and a window merges them.
     """
-    queries, vectors = (t.select(F.col(i).cast("long").alias(i), F.col("vector").cast("array<long>").alias("vector")).filter("vector is not null") for t, i in ((queries, "query_id"), (vectors, "vec_id")))
+    queries, vectors = (t.select(F.col(i).cast("long").alias(i), F.col("vector").cast("array<long>").alias("vector")).filter(F.col(i).isNotNull() & F.col("vector").isNotNull()) for t, i in ((queries, "query_id"), (vectors, "vec_id")))
     parts = [max(1, -(-t.count() // size)) for t, size in ((queries, BLOCK_QUERIES), (vectors, BLOCK_VECTORS))]
 
     def place(table: DataFrame, key: str, own: str, parts: int, other: str, others: int) -> DataFrame:

@@ -3,9 +3,11 @@
 import itertools
 import os
 import random
+import re
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -52,6 +54,21 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert len(found) == len(texts) and found[0].fingerprint == 0 == found[2].component_id
 
 
+def test_fingerprints_match_a_plain_version(spark, texts):
+    found = {r.doc_id: r.fingerprint & (2**64 - 1) for r in simhash.near_duplicates(documents(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate({c: c + 32 for c in range(65, 91)}))
+        shingles = [" ".join(words[j : j + 3]) for j in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+        assert found[i] == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_rows_without_an_id_join_the_class_of_their_text(spark):
+    rows = [(3, "one two three four"), (None, "one two three four"), (None, "quite another text of its own"), (3, "one two three four")]
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 3), (3, 3), (3, 3)]
+
+
 def test_links_connect_a_dense_group_in_split_cells(spark, monkeypatch):
     monkeypatch.setattr(simhash, "CELL_ROWS", 7)
     rows = [(i, i) for i in range(64)] + [(1000, 1 << 40 | 1 << 41 | 1 << 42 | 1 << 43)]
@@ -136,6 +153,16 @@ def test_token_file_round_trip(spark, texts, scratch_dir, monkeypatch):
         start += r.n_tokens
 
 
+def test_token_file_of_odd_rows(spark, scratch_dir):
+    rows = [(5, "b b"), (None, "a"), (5, "b b"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for name, table in (("odd", docs), ("empty", docs.limit(0))):
+        tokenfile.write_tokens(table, os.path.join(scratch_dir, name), tokenizer("word_bpe_49k.json"), end_id=2)
+    found = tokenfile.read_tokens(spark, os.path.join(scratch_dir, "odd")).orderBy("start").collect()
+    assert [r.doc_id for r in found] == [None, None, 5, 5] and sorted(r.n_tokens for r in found) == [1, 2, 3, 3]
+    assert tokenfile.read_tokens(spark, os.path.join(scratch_dir, "empty")).count() == 0
+
+
 def test_code_lengths_are_limited_and_complete():
     counts = np.array([2**i for i in range(20)])
     for longest in (5, 8, 19):
@@ -179,3 +206,21 @@ def test_toxicity_tolerates_gaps_and_inserted_letters(spark):
 def test_toxicity_without_labels(spark):
     model = toxicity.fit_sample(documents(spark, ["a"]), spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score(documents(spark, ["a"]), model).filter(F.col("score") < 0.01).count() == 1
+
+
+def test_toxic_words_of_other_scripts_can_be_learnt():
+    """The words and labels are made up for the test."""
+    rng = random.Random(8)
+    plain = ["".join(rng.choices("аеиоунрстклм", k=rng.randint(3, 9))) for _ in range(300)]
+    rows = [(" ".join(rng.choices(plain, k=20) + ["бзыгдюфщ"] * (i % 3 == 0)), int(i % 3 == 0)) for i in range(400)]
+    model = toxicity.fit(rows, 1 / 3)
+    bags = [toxicity.words_of(t) for t in ("рано утром", " ".join(plain), "ты бзы-гдюфщ", "ты бзыыгдюфщ")]
+    strongest = np.array([toxicity.responses(b, model.triples).max() for b in bags]) + model.bias
+    scores = model.score(strongest, np.array(list(map(len, bags))))
+    assert scores[:2].max() < 0.3 < scores[2:].min()
+
+
+@pytest.mark.parametrize("text", ["", "ab", "."])
+def test_toxic_texts_without_words_teach_only_their_share(text):
+    model = toxicity.fit([(text, 1), ("a clean text", 0)], 0.25)
+    assert np.allclose(model.score(np.array([-1.0, 0.5]), np.array([0, 3])), 0.25)

@@ -3,6 +3,7 @@
 import random
 import time
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from spruce.llm import chat, extract, hosts, topk
@@ -74,12 +75,29 @@ def test_chat_windows_read_back(spark):
     first = written.groupBy("conv_id").agg(F.min("window").alias("first"))
     later = written.join(first, "conv_id").filter("window > first and conv_id % 2 = 1")
     assert later.filter(~F.col("text").startswith("<|start|>system")).count() == 0 < later.filter("repeated > 1").count()
-    turns_in = F.size(F.split("text", r"<\|end\|>")) - 1
-    system = 900  # characters of the longest system turn, which comes on top
-    assert written.filter((F.length("text") - 40 * turns_in > 4 * 400 + system) & (turns_in - F.col("repeated") > 1)).count() == 0
     assert chat.windows(turns.limit(0)).count() == 0
 
 
+def test_chat_windows_keep_their_budget(spark):
+    """The turns are made up for the test."""
+    rng = random.Random(5)
+    rows = []
+    for conv, system in enumerate([0, 40, 900, 3_000]):
+        rows += [(conv, 0, "system", "s" * system)] if system else []
+        rows += [(conv, i, ("assistant", "user")[i % 2], "x" * rng.choice([5, 60, 150, 300, 2_500])) for i in range(1, 300)]
+    written = chat.windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget=400, history=80).collect()
+    several = 0
+    for w in written:
+        turns = [(t.split("<|text|>")[0], -(-len(t.split("<|text|>")[1]) // 4) + 4) for t in w.text.split("<|end|>")[:-1]]
+        new = [t for t in turns[w.repeated :] if "system" not in t[0]]
+        assert sum(n for _, n in turns) <= 400 or (len(new) == 1 and w.repeated <= 1)
+        assert new and (w.conv_id == 0 or "system" in turns[0][0])
+        several += len(new) > 1 and w.conv_id == 0
+    assert several > 0.3 * sum(w.conv_id == 0 for w in written)
+    short = spark.createDataFrame([(1, i, "user", "x" * 64) for i in range(400)], "conv_id long, turn long, role string, text string")
+    assert chat.windows(short, budget=400, history=80).count() == -(-400 * 20 // 220)
+
+
 def test_urls_follow_rules_then_hosts(spark):
     rules = [hosts.Rule("allow", "good.org", "/"), hosts.Rule("block", "bad.org", "/"), hosts.Rule("block", "good.org", "/spam/")]
     link = "<a class=x href='https://{}/p'>t</a>".format
@@ -108,17 +126,42 @@ def test_urls_follow_rules_then_hosts(spark):
     assert hosts.judge(table.limit(0), rules).count() == 0
 
 
+def test_distrust_reaches_every_host_that_leads_to_a_blocked_one(spark):
+    """The hosts and links are made up for the test."""
+    pages = [(i, f"http://h{i}.net/", f"<a href='http://h{i - 1}.net/x'>t</a>") for i in range(1, 25)]
+    pages += [(0, "http://h0.net/", ""), (0, "http://h0.net/", ""), (None, "http://bad.co.uk/", ""), (50, "http://innocent.co.uk/", "")]
+    rules = [hosts.Rule("block", "h0.net", "/"), hosts.Rule("block", "bad.co.uk", "/")]
+    found = hosts.judge(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert len(found) == len(pages) and [r.host for r in found if r.verdict == "allow"] == ["innocent.co.uk"]
+
+
+def test_ranks_settle_at_the_solution_of_their_equation(spark):
+    rng = random.Random(6)
+    edges = sorted({(a, b) for a, b in ((rng.randrange(12), rng.randrange(12)) for _ in range(40)) if a != b})
+    links = spark.createDataFrame([(str(a), str(b), 1 + (a + b) % 3) for a, b in edges], "source string, target string, links long")
+    seeds = spark.createDataFrame([("trust", "0", 3), ("trust", "1", 1), ("distrust", "2", 5)], "kind string, host string, weight long")
+    found = {(r.kind, int(r.host)): r["rank"] for r in hosts.spread(links, seeds).collect()}
+    for kind, start in (("trust", {0: 0.75, 1: 0.25}), ("distrust", {2: 1.0})):
+        step = np.zeros((12, 12))
+        for a, b in edges:
+            step[(b, a) if kind == "trust" else (a, b)] = 1 + (a + b) % 3
+        step /= np.maximum(step.sum(0), 1)
+        ranks = np.linalg.solve(np.eye(12) - 0.85 * step, [0.15 * start.get(i, 0) for i in range(12)])
+        assert np.allclose(ranks, [found.get((kind, i), 0) for i in range(12)], atol=1e-5)
+
+
 def test_top_k_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "BLOCK_VECTORS", 40)
     rng = random.Random(4)
-    rows = [(i, [rng.randint(-3, 3) for _ in range(rng.choice([4, 4, 3, 0]))]) for i in range(150)] + [(200, None)]
+    rows = [(i, [rng.randint(-3, 3) for _ in range(rng.choice([4, 4, 3, 0]))]) for i in range(150)] + [(200, None), (None, [3, 3, 3, 3])]
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
-    found = topk.top_k(vectors.filter("vec_id % 10 = 0").withColumnRenamed("vec_id", "query_id"), vectors, k=7)
+    found = topk.top_k(vectors.filter("vec_id is null or vec_id % 10 = 0").withColumnRenamed("vec_id", "query_id"), vectors, k=7)
     want = []
     for q, a in rows[:150:10]:
         scores = sorted((-sum(x * y for x, y in zip(a, b, strict=False)), i) for i, b in rows[:150] if i != q)
         want += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(scores[:7])]
     assert sorted(map(tuple, found.collect())) == want
+    assert topk.top_k(vectors.limit(0).withColumnRenamed("vec_id", "query_id"), vectors, k=7).count() == 0
 
 
 def test_scaled_leaves_out_odd_vectors(spark):
