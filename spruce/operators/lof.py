@@ -4,7 +4,8 @@ Rows are first collapsed to distinct points with a weight (their number of
 copies). Neighbours are searched in a grid: a point is compared only with
 points in the cells around its own. A point whose k-th neighbour lies within
 the searched radius is resolved; the others search again with the radius
-doubled. No step pairs every point with every other.
+doubled. No step pairs every point with every other. Rows of a point with very
+many copies are not shuffled to get their score.
 
 A point's neighbours are its own other copies, then other points ordered by
 (distance, x, y), taken until their weights reach k (the last one
@@ -24,6 +25,10 @@ from pyspark.sql import functions as F
 
 from spruce.session import materialize
 
+#: Points with this many rows get their score by broadcast. At most one row in this
+#: many is such a point, so the broadcast table stays small.
+HOT_ROWS = 1_000_000
+
 
 def local_outlier_factor(df: DataFrame, key: str, x: str, y: str, k: int = 20, threshold: float = 1.5) -> DataFrame:
     """``(key, score, is_outlier)`` for rows with both coordinates."""
@@ -77,7 +82,10 @@ def local_outlier_factor(df: DataFrame, key: str, x: str, y: str, k: int = 20, t
         .join(lrd, ["px", "py"])
         .select("px", "py", (F.col("mean_lrd_q") / F.col("lrd")).alias("score"))
     )
-    out = rows.join(score, ["px", "py"], "left")
+    score = materialize(score, "lof_scores")
+    hot = F.broadcast(score.join(pts.where(F.col("pw") >= HOT_ROWS).select("px", "py"), ["px", "py"]))
+    others = rows.join(hot.select("px", "py"), ["px", "py"], "left_anti").join(score, ["px", "py"], "left")
+    out = rows.join(hot, ["px", "py"]).unionByName(others)
     return out.select(key, "score", (F.col("score") > F.lit(threshold)).alias("is_outlier"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spruce.functions.dates import parse_date, time_parts, week_number
 from spruce.functions.stats import upper_regularized_gamma
 from spruce.functions.text import number_text_to_int
-from spruce.operators import binning, dedup, encode, impute, outliers, quantiles, stats
+from spruce.operators import binning, dedup, encode, impute, lof, outliers, quantiles, stats
 from spruce.operators.lof import local_outlier_factor
 
 
@@ -223,14 +223,16 @@ def _lof_brute(points: np.ndarray, k: int) -> np.ndarray:
     return np.array([np.mean(lrd[neigh[i]]) / lrd[i] for i in range(n)])
 
 
-def test_lof_matches_brute_force(spark):
+@pytest.mark.parametrize("hot_rows", [3, 1_000_000])
+def test_lof_matches_brute_force(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(lof, "HOT_ROWS", hot_rows)
     rng = np.random.default_rng(11)
     pts = np.concatenate([rng.integers(1, 6, size=(150, 2)), rng.integers(1, 30, size=(20, 2))]).astype(float)
     rows = [(f"r{i}", float(x), float(y)) for i, (x, y) in enumerate(pts)] + [("n1", None, 1.0)]
     df = spark.createDataFrame(rows, "key string, x double, y double")
     got = {r["key"]: r["score"] for r in local_outlier_factor(df, "key", "x", "y", k=5).collect()}
     expect = _lof_brute(pts, 5)
-    assert "n1" not in got
+    assert "n1" not in got and len(got) == len(pts)
     assert np.allclose([got[f"r{i}"] for i in range(len(pts))], expect, rtol=1e-6)
 
 
