@@ -4,7 +4,8 @@ partitioned by accident month, exactly once.
 The feed is a folder of files read as a stream with the declared schema.
 Exact re-deliveries (same key and arrival time) are dropped by comparing each
 micro-batch with what is already written, so files may arrive in any order and
-however late. Each micro-batch has a folder of its own, which a replay after a
+however late. The keys written so far are also kept beside the table, by month of
+arrival: a micro-batch reads those of its own months, however much is stored. Each micro-batch has a folder of its own, which a replay after a
 stop overwrites: a restart from the same checkpoint neither loses nor repeats a
 row.
 """
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spruce.sources.accidents import DELIVERED_SCHEMA, typed_accidents
 
-MONTH_PARTITION, BATCH_PARTITION = "accident_month", "batch"
+MONTH_PARTITION, BATCH_PARTITION, ARRIVAL_PARTITION = "accident_month", "batch", "arrival_month"
 KEYS = ["accident_index", "received_at"]
 
 
@@ -44,19 +45,20 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def append_new(batch: DataFrame, batch_id: int, target: str) -> None:
-    """Write the rows of ``batch`` that no earlier micro-batch has written.
-
-    Copies of a delivery share its date, so only the months of the batch (13
-    at most, null included) are read for the comparison."""
-    spark = batch.sparkSession
+    """Write the rows of ``batch`` that no earlier micro-batch has written, and
+    then their keys to ``<target>-keys``."""
+    spark, keys = batch.sparkSession, f"{target}-keys"
+    arrival = F.trunc("received_at", "month")
     rows = batch.dropDuplicates(KEYS).withColumn(MONTH_PARTITION, F.month("date"))
-    if batch_id > 0 and _is_dir(spark, target):
-        months = [r[0] for r in rows.select(MONTH_PARTITION).distinct().collect()]
-        same = F.col(MONTH_PARTITION).isin([m for m in months if m is not None])
-        same = same | F.col(MONTH_PARTITION).isNull() if None in months else same
-        written = spark.read.schema(rows.schema.add(BATCH_PARTITION, "long")).parquet(target).filter((F.col(BATCH_PARTITION) < batch_id) & same)
-        rows = rows.join(written.select(*KEYS), KEYS, "left_anti")
-    rows.write.mode("overwrite").partitionBy(MONTH_PARTITION).parquet(f"{target}/{BATCH_PARTITION}={batch_id}")
+    if batch_id > 0 and _is_dir(spark, keys):
+        months = [m for (m,) in batch.select(arrival).distinct().collect() if m]  # one for each month of arrival
+        known = spark.read.schema(batch.select(*KEYS).schema.add(ARRIVAL_PARTITION, "date").add(BATCH_PARTITION, "long")).parquet(keys)
+        known = known.filter((F.col(BATCH_PARTITION) < batch_id) & F.col(ARRIVAL_PARTITION).isin(months))
+        rows = rows.join(known.select(*KEYS), KEYS, "left_anti")
+    written = f"{target}/{BATCH_PARTITION}={batch_id}"
+    rows.write.mode("overwrite").partitionBy(MONTH_PARTITION).parquet(written)
+    new = spark.read.schema(batch.select(*KEYS).schema).parquet(written).withColumn(ARRIVAL_PARTITION, arrival)
+    new.hint("rebalance", ARRIVAL_PARTITION).write.mode("overwrite").partitionBy(ARRIVAL_PARTITION).parquet(f"{keys}/{BATCH_PARTITION}={batch_id}")
 
 
 def start_ingest(

@@ -12,6 +12,7 @@ from spruce.operators.dedup import drop_duplicates, find_duplicates
 from spruce.operators.small import local_table
 from spruce.operators.stats import histogram
 from spruce.plans import etl
+from spruce.sources.accidents import typed_accidents
 from spruce.sources.sinks import Output, complete_together, read_csv, write_csv, write_once, write_parquet
 from spruce.streaming import ingest
 
@@ -83,6 +84,23 @@ def test_late_files_are_ingested_whole(spark, tiny_dir, scratch_dir):
     assert ingest.read_ingested(spark, target).count() == feed.dropDuplicates(["accident_index", "received_at"]).count()
 
 
+def test_a_batch_reads_only_keys_of_its_months(spark, tiny_dir, scratch_dir):
+    target = os.path.join(scratch_dir, "table")
+    feed = typed_accidents(spark.read.parquet(os.path.join(tiny_dir, "accidents.parquet"))).filter("received_at is not null")
+    june, july = feed.filter("month(received_at) = 6"), feed.filter("month(received_at) = 7")
+    ingest.append_new(june, 0, target)
+    months = sorted({n for _, names, _ in os.walk(f"{target}-keys") for n in names if n.startswith("arrival_month=")})
+    for month in months:  # unreadable files show that they are not read
+        folder = f"{target}-keys/batch=0/{month}"
+        for name in os.listdir(folder):
+            if name.endswith(".parquet"):
+                with open(os.path.join(folder, name), "wb") as f:
+                    f.write(b"not a table, written by the test")
+    assert months and july.count()
+    ingest.append_new(july, 1, target)
+    assert ingest.read_ingested(spark, target).count() == june.union(july).dropDuplicates(["accident_index", "received_at"]).count()
+
+
 def test_stage_outputs_of_two_runs_are_written_again(spark, scratch_dir):
     """Each is complete, but a stop between them left the lookup of another run."""
     paths = etl.RunPaths(scratch_dir)
