@@ -62,7 +62,12 @@ def test_trunk_model_law_and_fill(spark, small_dir):
     # ordinal 5 on a dual carriageway (the baseline level) versus ordinal 1 on a single carriageway
     assert terms["intercept"] + 5 * speed > terms["intercept"] + 1 * speed + single
     flags = cleaning.impute_trunk_flag_logistic(spark, small_dir)
-    assert flags.where(F.col("trunk_road_flag") == "Data missing or out of range").count() <= flags.count()
+    given = cleaning._current(spark, small_dir).select("accident_index", F.col("trunk_road_flag").alias("given"))
+    counts = {(r.given, r.trunk_road_flag): r["count"] for r in given.join(flags, "accident_index").groupBy("given", "trunk_road_flag").count().collect()}
+    known = {"Trunk (Roads managed by Highways England)", "Non-trunk"}
+    missing = "Data missing or out of range"
+    assert all(a == b for a, b in counts if a in known)
+    assert sum(n for (a, b), n in counts.items() if a == missing and b in known) > 0 == counts.get((missing, missing), 0)
 
 
 def test_duplicate_laws(spark, small_dir):

@@ -1,6 +1,7 @@
 """Laws of the feature, enrichment and dashboard jobs, checked on the
 smallest tables."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,6 +104,19 @@ def test_indicator_analyses_sum_to_100(spark, tiny_dir):
     assert ci.where(F.col("ci_low") > F.col("mean")).count() == 0
 
 
+def test_mood_bands_split_the_range_evenly(spark, tiny_dir):
+    found = areas.enrich_mood(spark, tiny_dir).select("mood_anxiety_indicator", "Mood_categories").toPandas()
+    unknown = found.mood_anxiety_indicator.isna()
+    assert found.Mood_categories[unknown].isna().all()
+    found = found[~unknown]
+    x = found.mood_anxiety_indicator.astype(float)
+    edges = np.linspace(x.min(), x.max(), 5)[1:-1]
+    near = np.abs(x.to_numpy()[:, None] - edges).min(1) < 1e-9  # an edge itself may round to either side
+    levels = np.array(["Very Content", "Content", "Deprived", "Very Deprived"])
+    wrong = found[(levels[np.digitize(x, edges)] != found.Mood_categories) & ~near]
+    assert wrong.empty and found.Mood_categories.nunique() > 1
+
+
 def test_correlation_is_symmetric(spark, tiny_dir):
     corr = {(r[0], r[1]): r[2] for r in areas.correlation_matrix(spark, tiny_dir).collect()}
     assert len(corr) == 64

@@ -41,3 +41,9 @@ def test_approx_describe_ranks_close(spark, small_dir):
         a = approx[c]
         for k in ("count", "mean", "min", "max"):
             assert a[k] == pytest.approx(e[k]) if e[k] is not None else a[k] is None
+    feed = raw.read_raw_accidents(spark, small_dir).select(*exact).toPandas().astype(float)
+    for c in exact:
+        x = feed[c].dropna()
+        for k, share in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)) if len(x) else ():
+            value, rank = approx[c][k], share * (len(x) - 1)
+            assert (x == value).any() and (x < value).sum() - 0.01 * len(x) <= rank <= (x <= value).sum() + 0.01 * len(x), (c, k)
