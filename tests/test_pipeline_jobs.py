@@ -1,6 +1,9 @@
 """Laws of the feature, enrichment and dashboard jobs, checked on the
 smallest tables."""
 
+import glob
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 from oracle import assert_matches
 from spruce.jobs import areas, cleaning, dashboard, features
 from spruce.plans.encode import WEEK_COLUMN
+from spruce.session import checkpoint_dir
 
 
 @pytest.fixture(scope="module")
@@ -132,3 +136,12 @@ def test_dashboard_counts_sum_to_enriched_rows(spark, tiny_dir):
     assert top.count() <= 10
     long = dashboard.dashboard_datasets_task(spark, tiny_dir)
     assert set(r[0] for r in long.select("report").distinct().collect()) == {"month", "weekday", "weather", "district", "fatal_share"}
+
+
+def test_dashboard_counts_write_no_wide_copies(spark, tiny_dir):
+    def written():
+        return set(glob.glob(f"{checkpoint_dir(spark)}/*/*"))
+
+    before = written()
+    dashboard.accidents_by_month(spark, tiny_dir).collect()
+    assert not {os.path.basename(p) for p in written() - before} & {"clean", "features", "enriched"}
