@@ -106,29 +106,24 @@ def skewness(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pairwise-complete Pearson correlation of every ordered pair, diagonal
     included; null with fewer than two complete rows or a constant column.
-    One aggregate computes the co-moments of all pairs."""
+    Each row gives its values of every pair, and one short aggregate per pair
+    sums them up: a single aggregate over all pairs would be too long to compile."""
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        x, y = F.col(f"`{a}`").cast("double"), F.col(f"`{b}`").cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        xs, ys = F.when(both, x), F.when(both, y)
-        aggs += [
-            F.count(xs).alias(f"n{k}"),
-            F.regr_sxy(ys, xs).alias(f"sxy{k}"),
-            F.regr_sxx(ys, xs).alias(f"sxx{k}"),
-            F.regr_syy(ys, xs).alias(f"syy{k}"),
-        ]
-    agg = df.agg(*aggs)
-    structs = []
-    for k, (a, b) in enumerate(pairs):
-        denom = F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}"))
-        r = F.when((F.col(f"n{k}") >= 2) & (denom > 0), F.col(f"sxy{k}") / denom)
-        r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
-        structs.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), r.alias("corr")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), r.alias("corr")))
-    return agg.select(F.inline(F.array(*structs)))
+    values = [F.struct(F.lit(k).alias("pair"), *[F.col(f"`{c}`").cast("double").alias(n) for n, c in zip("xy", p)]) for k, p in enumerate(pairs)]
+    complete = df.select(F.explode(F.array(*values)).alias("v")).select("v.*").filter("x is not null and y is not null")
+    sums = complete.groupBy("pair").agg(
+        F.count("*").alias("n"), F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy")
+    )
+    denom = F.sqrt(F.col("sxx") * F.col("syy"))
+    r = F.when((F.col("n") >= 2) & (denom > 0), F.col("sxy") / denom)
+    r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
+    names = [
+        F.struct(F.lit(k).alias("pair"), F.lit(a).alias("column_a"), F.lit(b).alias("column_b"))
+        for k, p in enumerate(pairs)
+        for a, b in sorted({p, p[::-1]})
+    ]
+    ordered = df.sparkSession.range(1).select(F.inline(F.array(*names)))
+    return ordered.join(F.broadcast(sums.select("pair", r.alias("corr"))), "pair", "left").drop("pair")
 
 
 def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -178,6 +178,17 @@ def test_skewness_example_and_constant(spark):
     assert got["b"] == 0.0
 
 
+def test_correlation_of_columns_with_gaps(spark):
+    a, b, c = [1.0, 2.0, None, 4.0, 7.0], [2.0, None, 1.0, 3.0, 9.0], [5.0, 1.0, 2.0, None, 0.0]
+    df = spark.createDataFrame(list(zip(a, b, c)), "a double, b double, c double")
+    out = stats.correlation_matrix(df, ["a", "b", "c"])
+    want = df.toPandas().corr()
+    assert {(r[0], r[1]): pytest.approx(r[2]) for r in out.collect()} == {(x, y): want[x][y] for x in "abc" for y in "abc"}
+    assert out._jdf.queryExecution().analyzed().toString().count("regr_sxy") == 1  # one short aggregate, whatever the number of pairs
+    empty = stats.correlation_matrix(df.limit(0), ["a", "b"]).collect()
+    assert len(empty) == 4 and all(r[2] is None for r in empty)
+
+
 def test_correlation_constant_is_null(spark):
     df = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.1, 5.0), (3.0, 5.9, 5.0)], "a double, b double, c double")
     got = {(r[0], r[1]): r[2] for r in stats.correlation_matrix(df, ["a", "b", "c"]).collect()}
