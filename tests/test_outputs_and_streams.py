@@ -137,3 +137,9 @@ def test_stage_tasks_write_once(spark, tiny_dir, scratch_dir):
     aug = {r["output"]: (r["written"], r["rows"]) for r in outputs.augment_dataset_task(spark, tiny_dir, work).collect()}
     aug2 = {r["output"]: (r["written"], r["rows"]) for r in outputs.augment_dataset_task(spark, tiny_dir, work).collect()}
     assert aug["enriched"][0] and not aug2["enriched"][0] and aug["enriched"][1] == aug2["enriched"][1]
+
+
+def test_csv_files_stay_small(spark, scratch_dir):
+    path = f"{scratch_dir}/numbers"
+    assert write_csv(spark.range(250_000).coalesce(1), path) == 250_000
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
