@@ -11,17 +11,18 @@ from spruce.session import materialize
 def _stars(edges: DataFrame, larger: bool) -> DataFrame:
     """Tie each node's larger (or smaller) neighbours to its least neighbour.
 
-    The least neighbour is an aggregate that Spark combines before the
-    shuffle, and the join only looks it up, so a hub with a third of all edges
-    is never gathered in one place."""
+    The least neighbour is an aggregate that Spark combines before the shuffle.
+    There is one for each node, too many to broadcast even where their bytes
+    compress well, so it is joined by a shuffle; of a hub with very many edges,
+    Spark divides the join among several tasks."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     if larger:
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        tied = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        tied = both.filter("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
         down = both.filter("b < a")
         least = down.groupBy("a").agg(F.min("b").alias("least"))
-        tied = down.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
+        tied = down.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
             least.select("a", F.col("least").alias("b"))
         )
     return tied.filter("a <> b").distinct()

@@ -101,7 +101,8 @@ def links(points: DataFrame, distance: int = 3, groups: int = GROUPS) -> DataFra
 
     At most ``distance`` of the ``groups`` axes of the grid can differ between
     two such points, so they meet in a cell of some choice of the others. A cell
-    too large for one task is compared part against part.
+    too large for one task is compared part against part. Cells are as many as
+    points, so they are matched by a shuffle, however small they look compressed.
     """
     masks = F.array(*[F.lit(m) for m in _grid_masks(distance, groups)])
     cells = points.select("node", "fingerprint", F.posexplode(masks).alias("axes", "mask")).select(
@@ -110,7 +111,7 @@ def links(points: DataFrame, distance: int = 3, groups: int = GROUPS) -> DataFra
     sizes = cells.groupBy("cell").count().filter("count > 1").withColumn("parts", F.ceil(F.col("count") / CELL_ROWS))
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
     others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    split = cells.join(sizes, "cell").withColumn("part", part).withColumn("other", others)
+    split = cells.join(sizes.hint("merge"), "cell").withColumn("part", part).withColumn("other", others)
     split = split.select("cell", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "fingerprint")
 
     def run(batches):
@@ -153,6 +154,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     """
     marked = materialize(fingerprints(docs, shingle), "fingerprints")
     points = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "points")
-    reached = points.join(components(links(points.filter("node is not null"), distance)), "node", "left")
+    found = components(links(points.filter("node is not null"), distance))
+    reached = points.join(found.hint("merge"), "node", "left")
     classes = reached.select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(classes.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spruce.llm import decontaminate, packing, repeats, simhash, tokenfile, toxicity
-from spruce.llm.components import components
+from spruce.llm.components import _stars, components
 from spruce.llm.tokens import TextEncoder
 
 DOCS = "doc_id long, text string, fingerprint string, component_id long, names string"
@@ -76,6 +76,15 @@ def test_links_connect_a_dense_group_in_split_cells(spark, monkeypatch):
     assert {found[i] for i in range(64)} == {0} and 1000 not in found
 
 
+def test_tables_with_a_row_for_each_point_are_never_broadcast(spark, capsys):
+    rows = spark.createDataFrame([(i, i) for i in range(9)], "node long, fingerprint long")
+    edges = rows.selectExpr("node + 1 a", "node b")
+    for found in (simhash.links(rows), _stars(edges, True), _stars(edges, False), simhash.near_duplicates(documents(spark, ["a b", "c"]))):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize(("part_bytes", "crowd"), [(repeats.PART_BYTES, repeats.CROWD), (3000, repeats.CROWD), (3000, 1), (20_000, 8)])
 def test_repeated_passages_match_brute_force(spark, texts, monkeypatch, part_bytes, crowd):
     line = "A line that many documents hold and that each of them continues in its own way: "
