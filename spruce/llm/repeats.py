@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -51,10 +52,11 @@ def _eights(data: bytes) -> np.ndarray:
     return mixed
 
 
-def stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def stretches(data: bytes, cuts: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(starts, ends, names, digests)``: consecutive passages of one name, from
     the first one's start to the last one's end. A digest is a hash of the whole
-    stretch, in 64 bits that do not depend on the name's."""
+    stretch, in 64 bits that do not depend on the name's. No passage crosses the
+    places in ``cuts``, where one text ends and the next begins."""
     n = len(data)
     if n < LENGTH:
         return (np.zeros(0, "i8"),) * 2 + (np.zeros(0, "u8"),) * 2
@@ -63,14 +65,22 @@ def stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     for at in range(0, ANCHOR, 8):
         keys *= _STEP
         keys += eights[at : at + len(keys)]
-    width = LENGTH - ANCHOR + 1
-    blocks = np.pad(keys, (0, -len(keys) % width), constant_values=np.iinfo("u8").max).reshape(-1, width)
-    before = np.minimum.accumulate(blocks, axis=1).ravel()
-    after = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    names = np.minimum(after[: n - LENGTH + 1], before[width - 1 : n - ANCHOR + 1])
-    first = np.flatnonzero(np.r_[True, names[1:] != names[:-1]])
+    names, width, anchors = keys, 1, LENGTH - ANCHOR + 1
+    while width < anchors:  # the least of so many anchors from each place on
+        step = min(width, anchors - width)
+        names = np.minimum(names[:-step], names[step:])
+        width += step
+    new = np.ones(len(names), bool)
+    np.not_equal(names[1:], names[:-1], out=new[1:])
+    crossing = np.zeros(len(names), bool)
+    for cut in cuts:
+        crossing[max(cut - LENGTH + 1, 0) : cut] = True
+    new[1:] |= crossing[1:] != crossing[:-1]
+    first = np.flatnonzero(new)
     last = np.r_[first[1:], len(names)]
-    if (last - first).max() > LONGEST_RUN:
+    if len(cuts):
+        first, last = first[~crossing[first]], last[~crossing[first]]
+    if (last - first).max(initial=0) > LONGEST_RUN:
         parts = -(-(last - first) // LONGEST_RUN)
         place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         first = np.repeat(first, parts) + place * LONGEST_RUN
@@ -83,16 +93,25 @@ def stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return first, last, names[first], whole
 
 
-def _ranks(keys: np.ndarray, settled: np.ndarray) -> np.ndarray:
-    """Ranks of ``keys`` from 0; equal keys share one unless ``settled``."""
-    order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
-    new = ordered[1:] != ordered[:-1]
-    if settled.any():
-        new |= settled[order[1:]]
+def _ranks(keys: np.ndarray, limit: int, settled: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(ranks, order, new)`` of ``keys`` from 0 to below ``limit``: equal keys share
+    a rank unless ``settled`` and keep their order. ``new`` marks where ranks rise."""
+    width = len(keys).bit_length()
+    if width + limit.bit_length() > 64:
+        order = np.argsort(keys, kind="stable")
+        ordered = keys[order]
+    else:  # plain numbers are sorted several times faster than they are ordered
+        packed = keys.astype("u8") << np.uint64(width)
+        packed |= np.arange(len(keys), dtype="u8")
+        packed.sort()
+        order, ordered = (packed & np.uint64((1 << width) - 1)).view("i8"), packed >> np.uint64(width)
+    new = np.ones(len(keys), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    if settled is not None:
+        new |= settled[order]
     rank = np.empty(len(keys), "i8")
-    rank[order] = np.cumsum(np.r_[0, new])
-    return rank
+    rank[order] = np.cumsum(new) - 1
+    return rank, order, new
 
 
 def transform(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -105,48 +124,55 @@ def transform(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     inside = np.ones(len(text), bool)
     inside[ends] = False
     text[inside] = np.frombuffer(b"".join(pieces), "u1").astype("u2") + 1
-    # Seven symbols at once, then twice as many each time. A suffix that has
+    # Four symbols at once, then twice as many each time. A suffix that has
     # ended is settled: equal ones stand in the order of their pieces.
     key = np.zeros(len(text), "i8")
-    padded = np.r_[text, np.zeros(7, "u2")].astype("i8")
+    padded = np.r_[text, np.zeros(3, "u2")].astype("i8")
     ended = np.zeros(len(text), bool)
-    for i in range(7):
+    for i in range(4):
         symbol = np.where(ended, 0, padded[i : i + len(text)])
         key = key << 9 | symbol
         ended |= symbol == 0
-    rank, step = _ranks(key, ended), 7
-    while step < sizes.max():
+    (rank, order, new), step = _ranks(key, 1 << 36, ended), 4
+    while not new.all():
         key = rank * len(text)
         key[:-step] += rank[step:]
-        rank = _ranks(key, np.zeros(1, bool))
+        rank, order, new = _ranks(key, len(text) ** 2)
         step *= 2
-    order = np.argsort(rank, kind="stable")
     return order, np.where(order > 0, text[order - 1], 0)
 
 
 def merge(symbols: list[np.ndarray], marks: list[int], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave transforms: ``(shard, starts)`` for the merged suffix order.
-
-    Starts from the shards one after the other and refines: each round sorts
-    the merged suffixes by one more symbol, stably, by reading the symbols
-    before them. ``starts`` marks where a suffix shares fewer than ``depth``
-    symbols with the one before it. ``marks`` counts each shard's pieces; their
-    end marks come first and keep their order.
+    """Interleave transforms: ``(rows, starts)`` for the merged suffix order, where
+    rows are numbered through all shards.
+
+    A stable sort of a transform's symbols gives each suffix's first symbol and
+    the row of the suffix after it. Following these rows, suffixes of all shards
+    are ranked by four symbols, then by twice as many each time, up to ``depth``
+    (at least 4). ``starts`` marks where a suffix shares fewer than ``depth``
+    symbols with the one before it. ``marks`` counts each shard's pieces, whose
+    end marks come first; what has ended keeps its order.
     """
-    shard = np.repeat(np.arange(len(symbols), dtype="u2"), [len(s) for s in symbols])
-    ended = np.repeat(np.arange(len(symbols), dtype="u2"), marks)
-    block = np.zeros(len(shard), "i4")
-    for _ in range(depth):
-        before = np.empty(len(shard), "u2")
-        for i, own in enumerate(symbols):
-            before[shard == i] = own
-        rows = np.argsort(before, kind="stable")[len(ended) :]
-        symbol, old = before[rows], block[rows]
-        shard = np.r_[ended, shard[rows]]
-        starts = np.ones(len(shard), bool)
-        starts[len(ended) + 1 :] = (symbol[1:] != symbol[:-1]) | (old[1:] != old[:-1])
-        block = np.cumsum(starts, dtype="i4")
-    return shard, starts
+    offsets = np.cumsum([0, *map(len, symbols)])
+    follow = np.concatenate([np.argsort(own, kind="stable") + at for own, at in zip(symbols, offsets, strict=False)])
+    key = np.concatenate(symbols)[follow].astype("i8")
+    for at, count in zip(offsets, marks, strict=False):
+        follow[at : at + count] = np.arange(at, at + count)
+    after = {1: follow, 2: follow[follow]}  # the suffix so many symbols later
+    key = key << 9 | key[follow]
+    key = key << 18 | key[after[2]]
+    (rank, order, starts), known = _ranks(key, 1 << 36, key & 511 == 0), 4
+    while known < depth:
+        half = max(after)
+        after[2 * half] = after[half][after[half]]
+        step = min(known, depth - known)
+        ahead = rank
+        for hop, rows in after.items():
+            if step & hop:
+                ahead = ahead[rows]
+        rank, order, starts = _ranks(rank * len(rank) + ahead, len(rank) ** 2)
+        known += step
+    return order, starts
 
 
 def first_holders(pieces: list[bytes], holders: np.ndarray) -> list[np.ndarray]:
@@ -156,11 +182,9 @@ def first_holders(pieces: list[bytes], holders: np.ndarray) -> list[np.ndarray]:
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SHARD, prepend=-1))
     groups = [pieces[a:b] for a, b in zip(cuts, [*cuts[1:], len(pieces)], strict=True)]
     built = [transform(g) for g in groups]
-    shard, starts = merge([s for _, s in built], [len(g) for g in groups], LENGTH)
+    rows, starts = merge([s for _, s in built], [len(g) for g in groups], LENGTH)
     offsets = np.cumsum([0] + [len(o) for o, _ in built[:-1]])
-    place = np.empty(len(shard), "i8")
-    for i, (order, _) in enumerate(built):
-        place[shard == i] = order + offsets[i]
+    place = np.concatenate([order + at for (order, _), at in zip(built, offsets, strict=True)])[rows]
     owner = np.repeat(np.arange(len(pieces)), sizes + 1)
     least = np.minimum.reduceat(holders[owner[place]], np.flatnonzero(starts))
     found = np.empty(len(place), "i8")
@@ -178,12 +202,23 @@ class _Part:
     def __init__(self, table: pa.Table):
         table = table.sort_by("doc_id")
         self.table, self.doc_ids, self.texts = table, table["doc_id"].to_pylist(), table["text"]
-        found = [stretches(t.as_py() if i is not None else b"") for i, t in zip(self.doc_ids, self.texts, strict=True)]
-        self.edges = np.cumsum([0] + [len(f[0]) for f in found])
-        self.starts, self.ends, self.names, every = (np.concatenate(x) for x in zip(*found, strict=True))
-        self.rows = np.repeat(np.arange(len(found)), np.diff(self.edges))
+        sizes = pc.if_else(pc.is_valid(table["doc_id"]), pc.binary_length(self.texts), 0).to_numpy()
+        found, total = [], np.cumsum(sizes)
+        groups = np.flatnonzero(np.diff(total // SHARD, prepend=-1))
+        for a, b in zip(groups, [*groups[1:], len(sizes)], strict=True):  # many short texts at once
+            begins = np.r_[0, np.cumsum(sizes[a:b])]
+            data = b"".join(t.as_py() for t, n in zip(self.texts[a:b], sizes[a:b], strict=True) if n)
+            starts, ends, *hashes = stretches(data, begins[1:-1].tolist())
+            row = np.searchsorted(begins, starts, "right") - 1
+            found.append((a + row, starts - begins[row], ends - begins[row], *hashes))
+        self.rows, self.starts, self.ends, self.names, every = (np.concatenate(x) for x in zip(*found, strict=True))
+        self.edges = np.searchsorted(self.rows, np.arange(len(sizes) + 1))
         self.owners = np.array([i or 0 for i in self.doc_ids], "i8")[self.rows]
-        self.digests, self.places, self.which = np.unique(every, return_index=True, return_inverse=True)
+        order = np.argsort(every)
+        new = np.diff(every[order], prepend=~every[order[:1]]) != 0
+        first, self.which = np.flatnonzero(new), np.empty(len(every), "i8")
+        self.which[order] = np.cumsum(new) - 1
+        self.digests, self.places = every[order[first]], np.minimum.reduceat(order, first)
         self.holders = self.owners[self.places]
 
     def pick(self, digests: np.ndarray) -> tuple[np.ndarray, list[bytes]]:

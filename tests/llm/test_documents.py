@@ -128,6 +128,31 @@ def test_merged_transforms_keep_the_suffix_order():
     assert suffixes == sorted(suffixes)
 
 
+def test_merged_transforms_group_suffixes_that_share_a_passage():
+    rng = random.Random(4)
+    pieces = [bytes(rng.choices(b"ab", k=rng.choice([1, 5, 60]))) for _ in range(40)] * 2
+    built = [repeats.transform(p) for p in (pieces[:9], pieces[9:50], pieces[50:])]
+    rows, starts = repeats.merge([symbols for _, symbols in built], [9, 41, 30], 6)
+    text = [p[i:] for p in pieces for i in range(len(p) + 1)]
+    offsets = np.cumsum([0] + [len(order) for order, _ in built])
+    suffixes = [text[i] for i in np.concatenate([order + at for (order, _), at in zip(built, offsets, strict=False)])[rows]]
+    assert [s[:6] for s in suffixes] == sorted(s[:6] for s in text)
+    pairs = zip(suffixes, suffixes[1:], strict=False)
+    assert starts.tolist() == [True] + [len(a) < 6 or a[:6] != b[:6] for a, b in pairs]
+
+
+def test_stretches_of_joined_texts_are_those_of_each():
+    rng = random.Random(6)
+    texts = [bytes(rng.choices(b"abc ", k=n)) for n in (70, 0, 49, 50, 300, 3, 1000)] + [b"x" * 400]
+    cuts = np.cumsum([len(t) for t in texts])[:-1].tolist()
+    joined = np.stack([x.astype("u8") for x in repeats.stretches(b"".join(texts), cuts)])
+    alone = []
+    for text, start in zip(texts, [0, *cuts], strict=True):
+        starts, ends, *hashes = repeats.stretches(text)
+        alone.append(np.stack([x.astype("u8") for x in (starts + start, ends + start, *hashes)]))
+    assert (joined == np.concatenate(alone, axis=1)).all()
+
+
 def test_encoder_equals_the_library(texts):
     rng = random.Random(1)
     marks = ["a", "Été", "the", ".", ",", "\n", " ", "  ", "\t", "'s", "'", "1", "Σ", "\r\n", "日", "$$$", "<|endoftext|>"]
