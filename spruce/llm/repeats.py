@@ -38,7 +38,7 @@ CROWD = 1_000
 #: what fits a core's cache.
 SHARD, MERGED = 1 << 16, 1 << 18
 #: Text bytes of a part, and text bytes whose digests are compared by one task.
-PART_BYTES, BUCKET_BYTES = 8_000_000, 8_000_000
+PART_BYTES, BUCKET_BYTES = 4_000_000, 8_000_000
 
 _MIX, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -212,6 +212,7 @@ class _Part:
             row = np.searchsorted(begins, starts, "right") - 1
             found.append((a + row, starts - begins[row], ends - begins[row], *hashes))
         self.rows, self.starts, self.ends, self.names, every = (np.concatenate(x) for x in zip(*found, strict=True))
+        del found  # as large as all of these
         self.edges = np.searchsorted(self.rows, np.arange(len(sizes) + 1))
         self.owners = np.array([i or 0 for i in self.doc_ids], "i8")[self.rows]
         order = np.argsort(every)
