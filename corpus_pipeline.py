@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents that
 go on, with the columns they came with; the last returns packed pieces. What a
 stage returns is written as Parquet and read again before the next one starts.
-Rows need no id, and ids may repeat: stages judge each row by itself.
+Rows need no id, and ids may repeat: stages judge each row by itself. Stages let
+the session send fewer rows at a time to Python, since each holds a whole text.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spruce.llm import decontaminate, packing, repeats, simhash, toxicity
+from spruce.llm.batches import send_few_rows
 from spruce.session import materialize
 
 #: Documents that score this or more are rejected.
@@ -45,6 +47,7 @@ def _without(docs: DataFrame, reject: Callable[[DataFrame], DataFrame]) -> DataF
     """``docs`` but for the rows that ``reject`` names by ``doc_id``, among rows as
     ``_numbered`` gives them. The rejected ids are written, so Spark knows their
     size and moves the texts only if they are many."""
+    send_few_rows(docs.sparkSession)
     rows = _numbered(docs)
     rejected = materialize(reject(rows).select("doc_id").distinct(), "rejected")
     return rows.join(rejected, "doc_id", "left_anti").withColumn("doc_id", F.col(_given_id(docs))).select(docs.columns)
@@ -81,6 +84,7 @@ def _whole_characters(text: Column) -> Column:
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Passages of earlier documents are cut from the text; every document
     stays. Cuts fall between bytes: what is left of a character goes too."""
+    send_few_rows(spark)
     rest = [c for c in docs.columns if c not in ("text", "n_chars")]
     kept = repeats.remove_repeats(docs, rest).select("carried.*", F.col("kept").cast("string").alias("text"))
     kept = kept.withColumn("text", F.when(F.is_valid_utf8("text"), F.col("text")).otherwise(_whole_characters(F.col("text"))))
@@ -93,6 +97,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    send_few_rows(spark)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pieces(packing.pack(docs, tokenizer, length=1024, end_id=0))
 

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from spruce.llm.batches import slices
 from spruce.llm.tokens import encoder
 
+#: Distinct words whose ids one Python worker remembers. Packing often follows
+#: other steps in the same workers, so it takes less memory than it could use.
+REMEMBERED_WORDS = 400_000
+
 SEQUENCES = "sequence_id long, ids binary, pieces array<struct<doc_id long, start long, length long, offset long, doc_tokens long>>"
 _ARROW = pa.schema(
     [
@@ -95,7 +99,7 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = 1024, end_id: int =
     """
 
     def run(batches):
-        packer, text_encoder = SumOfSquares(length), encoder(tokenizer_file)
+        packer, text_encoder = SumOfSquares(length), encoder(tokenizer_file, REMEMBERED_WORDS)
         end, full, first = np.uint32(end_id).tobytes(), [], TaskContext.get().partitionId() << 33
 
         def out():

@@ -93,6 +93,6 @@ class TextEncoder(dict):
 
 
 @functools.cache
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, remembered: int = REMEMBERED_WORDS) -> TextEncoder:
     """One encoder for each file and Python worker; later tasks find its words."""
-    return TextEncoder(path)
+    return TextEncoder(path, remembered)

@@ -4,8 +4,12 @@ import os
 import random
 
 import corpus_pipeline
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from spruce.llm.batches import SENT_ROWS_CONF
+
 DOCS = "doc_id long, text string, lang string, n_chars long"
 
 
@@ -56,6 +60,19 @@ def test_only_cut_characters_are_removed(spark):
     assert rows.select(corpus_pipeline._whole_characters(F.col("text").cast("string"))).first()[0] == "a�b \x01b\x01a z"
 
 
+@pytest.mark.parametrize("before,after", [("10000", 1000), ("0", 1000), ("300", 300)])
+def test_python_workers_get_few_texts_at_a_time(spark, before, after):
+    given = spark.conf.get(SENT_ROWS_CONF)
+    try:
+        spark.conf.set(SENT_ROWS_CONF, before)
+        docs = documents(spark, [(i, "a b", "x") for i in range(2500)]).coalesce(1)
+        corpus_pipeline.cut_repeated_passages(spark, docs, "")
+        sizes = docs.select("text").mapInArrow(lambda batches: (pa.record_batch([[b.num_rows]], ["n"]) for b in batches), "n long")
+        assert max(r.n for r in sizes.collect()) == after
+    finally:
+        spark.conf.set(SENT_ROWS_CONF, given)
+
+
 def test_run_packs_every_document_that_stays(spark, tiny_dir):
     pieces = corpus_pipeline.run(spark, tiny_dir).cache()
     whole = pieces.groupBy("doc_id").agg(F.sum("length").alias("ids"), F.max("doc_tokens").alias("all"))
