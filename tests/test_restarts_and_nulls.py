@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from spruce.operators.binning import equal_width_bin, labelled
-from spruce.operators.dedup import drop_duplicates, find_duplicates
+from spruce.operators.dedup import drop_duplicates, find_duplicates, latest_per_key, reduce_repeated
 from spruce.operators.small import local_table
 from spruce.operators.stats import histogram
 from spruce.plans import etl
@@ -35,6 +35,21 @@ def test_labels_of_null_bins_are_null(spark):
     assert dict(map(tuple, found)) == {None: None, 0.0: "a", 4.0: "d", 3.0: "c", 1.5: "b"}
 
 
+@pytest.mark.parametrize("max_repeated", [100, 2])
+def test_only_repeated_keys_are_reduced(spark, max_repeated):
+    rows = [(f"k{i}", i, None) for i in range(40)] + [("k3", 50, "later"), ("k4", 1, "earlier"), (None, 1, "a"), (None, 2, "b")]
+    table = spark.createDataFrame(rows, "key string, time int, note string")
+    seen = []
+
+    def reduce(df):
+        seen.append(df.count())
+        return latest_per_key(df, "key", "time")
+
+    found = reduce_repeated(table, ["key"], reduce, max_repeated).collect()
+    assert sorted(found, key=str) == sorted(latest_per_key(table, "key", "time").collect(), key=str)
+    assert seen == [6 if max_repeated == 100 else len(rows)]
+
+
 def test_copies_with_nulls_are_listed_and_removed_alike(spark):
     rows = [(f"k{i:03}", None if i % 2 else i // 4, None if i % 3 == 0 else 0.5) for i in range(200)]
     table = spark.createDataFrame(rows, "key string, n int, x double")
